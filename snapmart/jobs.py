@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.operators.quality import check_freshness, quality_report
-from snapmart.plans import checks, history, reports
+from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
 from snapmart.sources.tables import new_location, overwrite_layer
+from snapmart.streaming import landing as stream_landing
+from snapmart.streaming import silver as stream_silver
 
 LANDING = "ev_raw_data"
 HEADERS = "export_headers"
@@ -372,3 +374,112 @@ def registrations_by_make_between_batches(
 def location_coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _current(spark, tables_dir)
     return history.location_coordinate_conflicts(c, reg.dim_location(c))
+
+
+# Incremental loads and the whole refresh ------------------------------------------
+
+
+def load_time_at(landing_rows: DataFrame, place: int) -> Column:
+    """Scalar subquery: load time of the batch at ``place`` in load order (NULL for place 0)."""
+    listed = history.batches(landing_rows)
+    return listed.where(F.col("batch_no") == F.lit(place)).agg(F.max(reg.LOADED_AT)).scalar()
+
+
+def bronze_incremental_load(spark: SparkSession, tables_dir: str, cut_place: int = 5) -> DataFrame:
+    """Bronze built up to a cut, then brought up to date by an incremental load.
+
+    The starting target is a full build over the batches loaded at or before
+    the load time of the batch at ``cut_place`` (0: an empty target). The
+    incremental load adds every later batch; the result is written to a new
+    folder, so the starting target stays intact until the new one is complete.
+    """
+    rows = landing(spark, tables_dir)
+    cut = load_time_at(rows, cut_place)
+    target = overwrite_layer(
+        reg.bronze(rows.where(F.col(reg.LOADED_AT) <= cut)),
+        new_location(spark, "bronze", "bronze_ev_data"),
+        partition_by=("el_loaded_date", "el_batch_id"),
+    )
+    return overwrite_layer(
+        incremental.bronze_increment(target, rows), new_location(spark, "bronze", "bronze_ev_data"),
+        partition_by=("el_loaded_date", "el_batch_id"),
+    )
+
+
+def silver_incremental_refresh(spark: SparkSession, tables_dir: str, cut_place: int = 5) -> DataFrame:
+    """Silver built up to a cut, then refreshed from the full bronze table.
+
+    Only vehicles seen in bronze rows newer than the starting target are
+    re-ranked, each over its whole bronze history.
+    """
+    bronze_rows = build_bronze(spark, tables_dir)
+    cut = load_time_at(bronze_rows.select(reg.BATCH_ID, reg.LOADED_AT), cut_place)
+    target = overwrite_layer(
+        reg.silver(bronze_rows.where(F.col(reg.LOADED_AT) <= cut)), new_location(spark, "silver", "silver_ev_data")
+    )
+    return overwrite_layer(
+        incremental.silver_increment(target, bronze_rows), new_location(spark, "silver", "silver_ev_data")
+    )
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the pending exports, check freshness, then build and check every layer in order.
+
+    Pending files get batch ids derived from their names and load times read
+    from their names, which increase in file-name order. Tables are written
+    under a fresh folder of the session's table root.
+    """
+    h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
+    plan = exports.batch_plan_from_names(h, salt="landing:")
+    root = new_location(spark, "refresh", "run")
+    results, _ = refresh.refresh_warehouse(
+        spark, [table_path(tables_dir, LANDING)], h, r, plan, root, as_of
+    )
+    return results
+
+
+# Streams ----------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_location(spark, "streams", name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_typed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type the landing table as a stream into a bronze folder, draining all available rows."""
+    out, checkpoint = _stream_folders(spark, "bronze")
+    return stream_landing.stream_typed_landing(spark, table_path(tables_dir, LANDING), out, checkpoint)
+
+
+def stream_latest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep silver up to date from the landing stream; return silver once the stream drains."""
+    out, checkpoint = _stream_folders(spark, "silver")
+    return stream_silver.stream_latest_vehicles(spark, table_path(tables_dir, LANDING), out, checkpoint)
+
+
+def stream_batch_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch landing summary maintained from the landing stream."""
+    out, checkpoint = _stream_folders(spark, "batch_counts")
+    return stream_landing.stream_batch_inventory(spark, table_path(tables_dir, LANDING), out, checkpoint)
+
+
+def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land pending export rows as a stream; once drained, rebuild gold over all landed rows.
+
+    Returns the rows the stream landed.
+    """
+    base = new_location(spark, "streams", "landing")
+    landed = stream_landing.stream_land_exports(
+        spark,
+        headers(spark, tables_dir),
+        table_path(tables_dir, ROWS),
+        f"{base}/table",
+        f"{base}/registry",
+        f"{base}/checkpoint",
+    )
+    everything = landing(spark, tables_dir).unionByName(landed)
+    current_rows = overwrite_layer(reg.current_from_landing(everything), f"{base}/gold/_current")
+    for name, df in reg.gold(current_rows).items():
+        overwrite_layer(df, f"{base}/gold/{name}")
+    return landed

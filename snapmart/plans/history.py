@@ -54,16 +54,35 @@ def numbered_presence(rows: DataFrame, batch_list: DataFrame) -> DataFrame:
     return pairs.withColumn("prev_no", F.lag("batch_no").over(w))
 
 
-def batch_inventory(landing: DataFrame) -> DataFrame:
-    """Per batch: file, load time, rows, distinct vehicles, repeated vehicle rows, undated rows."""
-    ids = landing_ids(landing)
-    per_vehicle = ids.groupBy(BID, VID).agg(
+def vehicle_batch_counts(landing: DataFrame) -> DataFrame:
+    """Rows and undated rows per (batch, vehicle), with the batch's lineage.
+
+    Counts of the same pair from different slices of the landing table add up,
+    so this is both the first step of ``batch_inventory`` and the state a
+    stream keeps between micro-batches.
+    """
+    return landing_ids(landing).groupBy(BID, VID).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(reg.UPDATED_AT).isNull()).alias("_undated"),
         F.first("el_input_filename").alias("el_input_filename"),
         F.max(TS).alias(TS),
         F.max("el_loaded_date").alias("el_loaded_date"),
     )
+
+
+def merge_vehicle_batch_counts(counts: DataFrame) -> DataFrame:
+    """Add up partial ``vehicle_batch_counts`` of the same (batch, vehicle) pair."""
+    return counts.groupBy(BID, VID).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_undated").alias("_undated"),
+        F.first("el_input_filename").alias("el_input_filename"),
+        F.max(TS).alias(TS),
+        F.max("el_loaded_date").alias("el_loaded_date"),
+    )
+
+
+def inventory_from_counts(per_vehicle: DataFrame) -> DataFrame:
+    """Per batch summary from complete per (batch, vehicle) counts."""
     out = per_vehicle.groupBy(BID).agg(
         F.first("el_input_filename").alias("el_input_filename"),
         F.max(TS).alias(TS),
@@ -79,6 +98,11 @@ def batch_inventory(landing: DataFrame) -> DataFrame:
     )
 
 
+def batch_inventory(landing: DataFrame) -> DataFrame:
+    """Per batch: file, load time, rows, distinct vehicles, repeated vehicle rows, undated rows."""
+    return inventory_from_counts(vehicle_batch_counts(landing))
+
+
 def soft_deleted_vehicles(silver_rows: DataFrame) -> DataFrame:
     """Silver rows older than silver's newest load: vanished vehicles and those an older version wins."""
     newest = silver_rows.agg(F.max(TS)).scalar()

@@ -108,8 +108,16 @@ SILVER_COLUMNS = BRONZE_COLUMNS[1:]
 
 
 def read_landing(spark: SparkSession, *paths: str) -> DataFrame:
-    """Scan one or more landing folders with the declared landing schema."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(*paths)
+    """Scan one or more landing folders or files with the declared landing schema.
+
+    Each path is scanned on its own and the scans are unioned, so a single
+    file and a date-partitioned folder can be read together.
+    """
+    scans = [spark.read.schema(LANDING_SCHEMA).parquet(p).select(*LANDING_SCHEMA.fieldNames()) for p in paths]
+    out = scans[0]
+    for scan in scans[1:]:
+        out = out.unionByName(scan)
+    return out
 
 
 def bronze(landing: DataFrame) -> DataFrame:
@@ -141,6 +149,11 @@ def silver(bronze_rows: DataFrame) -> DataFrame:
     return latest_per_key(bronze_rows, [VEHICLE_ID], VERSION_ORDER).select(*SILVER_COLUMNS)
 
 
+def silver_columns(bronze_rows: DataFrame) -> DataFrame:
+    """Bronze rows in silver's column order (without the surrogate key)."""
+    return bronze_rows.select(*SILVER_COLUMNS)
+
+
 def clean_current(live: DataFrame) -> DataFrame:
     """Cleaned columns of live silver rows: default names, recoded eligibility, coordinates."""
     point = parse_point("geocoded_column")
