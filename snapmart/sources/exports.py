@@ -144,12 +144,33 @@ def discover_columns(headers: DataFrame) -> DataFrame:
 
 
 def header_layout(headers: DataFrame) -> DataFrame:
-    """Per file, the business names in cell order: ``(file_name, names)``."""
+    """Per file, the business names in cell order and where each kept field reads its cell.
+
+    ``(file_name, names, fields)``: ``fields`` lists every distinct business
+    name except the two kept metadata keys, in order of first appearance,
+    with all the 1-based positions it holds, last first. Working this out
+    once per file (a handful of header rows) leaves each data row a single
+    pass over its fields.
+    """
     names = F.transform(_business_entries(F.col("columns")), lambda c: c.getField("fieldName"))
-    return headers.select("file_name", names.alias("names"))
+    meta_keys = F.array(F.lit(ROW_ID_KEY), F.lit(UPDATED_AT_KEY))
+    with_names = headers.select("file_name", names.alias("names"))
+    fields = F.transform(
+        F.filter(F.array_distinct("names"), lambda k: ~F.array_contains(meta_keys, k)),
+        lambda k: F.struct(
+            k.alias("k"),
+            F.reverse(
+                F.filter(
+                    F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1))),
+                    lambda i: F.element_at("names", i) == k,
+                )
+            ).alias("ps"),
+        ),
+    )
+    return with_names.select("file_name", "names", fields.alias("fields"))
 
 
-def _record(names: Column, cells: Column) -> Column:
+def _record(names: Column, fields: Column, cells: Column) -> Column:
     """Map of business name to cell text plus the two kept metadata values.
 
     Names pair with cells from position 9 on, stopping at the shorter list; a
@@ -157,22 +178,20 @@ def _record(names: Column, cells: Column) -> Column:
     business field of the same name.
     """
     n = F.greatest(F.least(F.size(names), F.size(cells) - F.lit(META_CELLS)), F.lit(0))
-    positioned = F.transform(names, lambda x, i: F.struct(x.alias("k"), (i + 1).alias("p")))
-    pairs = F.transform(
-        F.filter(positioned, lambda e: e.getField("p") <= n),
-        lambda e: F.struct(
-            e.getField("k").alias("k"),
-            e.getField("p").alias("p"),
-            F.element_at(cells, e.getField("p") + F.lit(META_CELLS)).alias("v"),
+    chosen = F.transform(
+        fields,
+        lambda f: F.struct(
+            f.getField("k").alias("key"),
+            F.try_element_at(F.filter(f.getField("ps"), lambda p: p <= n), F.lit(1)).alias("p"),
         ),
     )
-    meta_keys = F.array(F.lit(ROW_ID_KEY), F.lit(UPDATED_AT_KEY))
-    kept = F.filter(
-        pairs,
-        lambda e: ~F.exists(pairs, lambda o: (o.getField("k") == e.getField("k")) & (o.getField("p") > e.getField("p")))
-        & ~F.array_contains(meta_keys, e.getField("k")),
+    entries = F.transform(
+        F.filter(chosen, lambda e: e.getField("p").isNotNull()),
+        lambda e: F.struct(
+            e.getField("key").alias("key"),
+            F.element_at(cells, e.getField("p") + F.lit(META_CELLS)).alias("value"),
+        ),
     )
-    entries = F.transform(kept, lambda e: F.struct(e.getField("k").alias("key"), e.getField("v").alias("value")))
     meta = F.array(
         F.struct(F.lit(ROW_ID_KEY).alias("key"), F.element_at(cells, ROW_ID_CELL).alias("value")),
         F.struct(F.lit(UPDATED_AT_KEY).alias("key"), F.element_at(cells, UPDATED_AT_CELL).alias("value")),
@@ -190,7 +209,9 @@ def decode_rows(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """``(file_name, row_index, record)`` for every row, decoded by its own file's header."""
     layout = F.broadcast(header_layout(headers))
     joined = rows.join(layout, "file_name", "inner")
-    return joined.select("file_name", "row_index", _record(F.col("names"), F.col("cells")).alias("record"))
+    return joined.select(
+        "file_name", "row_index", _record(F.col("names"), F.col("fields"), F.col("cells")).alias("record")
+    )
 
 
 def uuid_from_text(c: Column) -> Column:
