@@ -21,7 +21,7 @@ from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
-from snapmart.sources.tables import new_location, overwrite_layer
+from snapmart.sources.tables import new_location, overwrite_layer, spread
 from snapmart.streaming import landing as stream_landing
 from snapmart.streaming import silver as stream_silver
 
@@ -37,7 +37,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reg.read_landing(spark, table_path(tables_dir, LANDING))
+    return spread(reg.read_landing(spark, table_path(tables_dir, LANDING)))
 
 
 def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.read_rows(spark, table_path(tables_dir, ROWS))
+    return spread(exports.read_rows(spark, table_path(tables_dir, ROWS)))
 
 
 def _bronze(spark, d):
@@ -56,8 +56,24 @@ def _silver(spark, d):
     return reg.silver(_bronze(spark, d))
 
 
+def written_silver(spark: SparkSession, landing_rows: DataFrame) -> DataFrame:
+    """Silver of ``landing_rows`` written under the table root and read back.
+
+    The current snapshot filters silver by silver's own newest load time; over
+    the written table that is a one-column scan instead of a second typing
+    and ranking of every landing row.
+    """
+    return overwrite_layer(reg.silver(reg.bronze(landing_rows)), new_location(spark, "silver", "silver_ev_data"))
+
+
 def _current(spark, d):
-    return reg.current(_silver(spark, d))
+    return reg.current(written_silver(spark, landing(spark, d)))
+
+
+def _current_as_of(spark: SparkSession, land: DataFrame, place: int) -> DataFrame:
+    """Current snapshot over the landing rows loaded at or before the batch at ``place``."""
+    cut = land.where(F.col(reg.BATCH_ID) == batch_at(land, place)).agg(F.max(reg.LOADED_AT)).scalar()
+    return reg.current(written_silver(spark, land.where(F.col(reg.LOADED_AT) <= cut)))
 
 
 def _gold(spark, d) -> Gold:
@@ -332,7 +348,7 @@ def live_registrations_by_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 def vehicles_lost_from_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
-    s = reg.silver(b)
+    s = overwrite_layer(reg.silver(b), new_location(spark, "silver", "silver_ev_data"))
     return history.vehicles_lost_from_current(b, s, reg.current(s))
 
 
@@ -354,21 +370,16 @@ def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_vehicles_as_of(spark: SparkSession, tables_dir: str, place: int = 3) -> DataFrame:
     """The current snapshot right after the batch at ``place`` in load order."""
-    land = landing(spark, tables_dir)
-    cut = land.where(F.col(reg.BATCH_ID) == batch_at(land, place)).agg(F.max(reg.LOADED_AT)).scalar()
-    return reg.current_from_landing(land.where(F.col(reg.LOADED_AT) <= cut))
+    return _current_as_of(spark, landing(spark, tables_dir), place)
 
 
 def registrations_by_make_between_batches(
     spark: SparkSession, tables_dir: str, from_place: int = 1, to_place: int = -1
 ) -> DataFrame:
     land = landing(spark, tables_dir)
-
-    def as_of(place: int) -> DataFrame:
-        cut = land.where(F.col(reg.BATCH_ID) == batch_at(land, place)).agg(F.max(reg.LOADED_AT)).scalar()
-        return reg.current_from_landing(land.where(F.col(reg.LOADED_AT) <= cut))
-
-    return history.registrations_between(as_of(from_place), as_of(to_place), "make")
+    return history.registrations_between(
+        _current_as_of(spark, land, from_place), _current_as_of(spark, land, to_place), "make"
+    )
 
 
 def location_coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,7 +490,7 @@ def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{base}/checkpoint",
     )
     everything = landing(spark, tables_dir).unionByName(landed)
-    current_rows = overwrite_layer(reg.current_from_landing(everything), f"{base}/gold/_current")
+    current_rows = overwrite_layer(reg.current(written_silver(spark, everything)), f"{base}/gold/_current")
     for name, df in reg.gold(current_rows).items():
         overwrite_layer(df, f"{base}/gold/{name}")
     return landed
