@@ -21,7 +21,7 @@ from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
-from snapmart.sources.tables import new_location, overwrite_layer, spread
+from snapmart.sources.tables import new_location, overwrite_layer, read_jdbc, spread, write_jdbc
 from snapmart.streaming import landing as stream_landing
 from snapmart.streaming import silver as stream_silver
 
@@ -494,3 +494,51 @@ def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in reg.gold(current_rows).items():
         overwrite_layer(df, f"{base}/gold/{name}")
     return landed
+
+
+# Relational database copies ----------------------------------------------------------
+#
+# These need a database that every executor can reach; they are library entry
+# points for deployments that have one, and take its JDBC URL and properties.
+
+
+GOLD_TABLES = ("dim_location", "dim_vehicle", "dim_utility", "fact_ev_registrations")
+
+
+def write_gold_to_database(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    table_names: dict[str, str] | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Replace the database copies of the four gold tables and read the fact table back.
+
+    The gold tables are built once and written to the table root first, so
+    every database write reads the same files; each table is written with
+    batched inserts, one connection per partition.
+    """
+    names = table_names or {t: t for t in GOLD_TABLES}
+    written = _written_gold(spark, tables_dir)
+    for name in GOLD_TABLES:
+        write_jdbc(written[name], url, names[name], mode="overwrite", properties=properties)
+    return read_jdbc(spark, url, names["fact_ev_registrations"], properties)
+
+
+def land_exports_to_database(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    table: str,
+    batches: dict[str, tuple[str, object]],
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Append the pending exports to a landing table in a database; read the new batches back.
+
+    ``batches`` maps each file name to its batch id and load time.
+    """
+    h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
+    landed = exports.land_exports(h, r, exports.batch_plan(spark, batches))
+    write_jdbc(landed.select(*reg.LANDING_SCHEMA.fieldNames()), url, table, mode="append", properties=properties)
+    ids = [b for b, _ in batches.values()]
+    return read_jdbc(spark, url, table, properties).where(F.col(reg.BATCH_ID).isin(ids))
