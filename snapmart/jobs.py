@@ -21,7 +21,15 @@ from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
-from snapmart.sources.tables import new_location, overwrite_layer, read_jdbc, spread, write_jdbc
+from snapmart.sources.tables import (
+    new_location,
+    overwrite_layer,
+    overwrite_partitions,
+    read_jdbc,
+    read_partitioned,
+    spread,
+    write_jdbc,
+)
 from snapmart.streaming import landing as stream_landing
 from snapmart.streaming import silver as stream_silver
 
@@ -30,6 +38,8 @@ HEADERS = "export_headers"
 ROWS = "export_rows"
 # Moment the freshness job checks against when no other is given.
 DEFAULT_AS_OF = datetime(2025, 9, 1, 0, 0, 0)
+# Bronze is stored by load date and batch, so a batch is one folder.
+BRONZE_PARTITIONS = ("el_loaded_date", "el_batch_id")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -174,7 +184,7 @@ def build_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type every landed record and write the bronze table, partitioned by load date and batch."""
     return overwrite_layer(
         _bronze(spark, tables_dir), new_location(spark, "bronze", "bronze_ev_data"),
-        partition_by=("el_loaded_date", "el_batch_id"),
+        partition_by=BRONZE_PARTITIONS,
     )
 
 
@@ -406,15 +416,12 @@ def bronze_incremental_load(spark: SparkSession, tables_dir: str, cut_place: int
     """
     rows = landing(spark, tables_dir)
     cut = load_time_at(rows, cut_place)
+    path = new_location(spark, "bronze", "bronze_ev_data")
     target = overwrite_layer(
-        reg.bronze(rows.where(F.col(reg.LOADED_AT) <= cut)),
-        new_location(spark, "bronze", "bronze_ev_data"),
-        partition_by=("el_loaded_date", "el_batch_id"),
-    )
-    return overwrite_layer(
-        incremental.bronze_increment(target, rows), new_location(spark, "bronze", "bronze_ev_data"),
-        partition_by=("el_loaded_date", "el_batch_id"),
+        reg.bronze(rows.where(F.col(reg.LOADED_AT) <= cut)), path, partition_by=BRONZE_PARTITIONS
     )
+    overwrite_partitions(incremental.bronze_changes(target, rows), path, BRONZE_PARTITIONS)
+    return read_partitioned(spark, path, target.schema)
 
 
 def silver_incremental_refresh(spark: SparkSession, tables_dir: str, cut_place: int = 5) -> DataFrame:

@@ -10,23 +10,46 @@ rerun starts from the same state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapmart.operators.snapshots import newer_than_target, refresh_latest
 from snapmart.plans import registrations as reg
 from snapmart.sources.tables import delete_insert
 
 
-def bronze_increment(target: DataFrame | None, landing: DataFrame) -> DataFrame:
-    """The bronze target after adding landing batches loaded strictly after its newest load.
+def bronze_changes(target: DataFrame | None, landing: DataFrame) -> DataFrame:
+    """The batches an incremental bronze load writes, complete: old rows kept plus new rows.
 
-    New rows are typed as in a full build; target rows whose surrogate key
-    occurs among them are deleted and every new row is inserted, repeats
-    included. A missing or empty target is a first run over all of landing.
+    New rows are the landing rows loaded strictly after the target's newest
+    load, typed as in a full build. The surrogate key hashes (vehicle,
+    batch), so a new row can only replace target rows of its own batch: the
+    delete reads only the target's partitions of the incoming batches (a
+    list of batch ids that prunes its partitions) and the rest of the
+    target is neither read nor rewritten.
     """
-    new_rows = reg.bronze(newer_than_target(landing, target, reg.LOADED_AT))
+    newer = newer_than_target(landing, target, reg.LOADED_AT)
+    new_rows = reg.bronze(newer)
     if target is None:
         return new_rows
-    return delete_insert(target.select(*reg.BRONZE_COLUMNS), new_rows, ["surrogate_key"])
+    # One id per landed file: a short list, so the target scan prunes by it statically.
+    incoming = [r[0] for r in newer.select(reg.BATCH_ID).distinct().collect()]
+    same_batches = target.where(F.col(reg.BATCH_ID).isin(incoming)).select(*reg.BRONZE_COLUMNS)
+    return delete_insert(same_batches, new_rows, ["surrogate_key"])
+
+
+def bronze_increment(target: DataFrame | None, landing: DataFrame) -> DataFrame:
+    """The whole bronze target after adding landing batches loaded strictly after its newest load.
+
+    Target rows whose surrogate key occurs among the new rows are deleted and
+    every new row is inserted, repeats included. A missing or empty target is
+    a first run over all of landing. Writers that keep bronze partitioned by
+    batch only need ``bronze_changes``.
+    """
+    changes = bronze_changes(target, landing)
+    if target is None:
+        return changes
+    untouched = target.join(changes.select(reg.BATCH_ID).distinct(), reg.BATCH_ID, "left_anti")
+    return untouched.select(*reg.BRONZE_COLUMNS).unionByName(changes)
 
 
 def silver_increment(target: DataFrame | None, bronze_rows: DataFrame) -> DataFrame:
