@@ -255,6 +255,7 @@ ev_type_share_by_year = _report(reports.ev_type_share_by_year)
 registrations_by_location = _report(reports.registrations_by_location)
 registrations_by_legislative_district = _report(reports.registrations_by_legislative_district)
 out_of_state_registrations = _report(reports.out_of_state_registrations)
+utility_share_by_county = _report(reports.utility_share_by_county)
 
 
 def range_by_make_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,6 +357,12 @@ def live_registrations_by_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return history.live_registrations_by_batch(history.landing_ids(land), history.batches(land))
 
 
+def batch_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vehicles of each landed batch are still live in the current snapshot."""
+    land = landing(spark, tables_dir)
+    return history.batch_survival(history.landing_ids(land), history.batches(land), _current(spark, tables_dir))
+
+
 def vehicles_lost_from_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     s = overwrite_layer(reg.silver(b), new_location(spark, "silver", "silver_ev_data"))

@@ -332,3 +332,27 @@ def registrations_between(before: DataFrame, after: DataFrame, by: str = "make")
         F.coalesce("after", F.lit(0)).cast("bigint").alias("after"),
     )
     return out.withColumn("change", F.col("after") - F.col("before"))
+
+
+def batch_survival(rows: DataFrame, batch_list: DataFrame, current_rows: DataFrame) -> DataFrame:
+    """Per landed batch: its distinct vehicles and how many of them the current snapshot holds.
+
+    Presence pairs are flagged by a join with the live vehicle ids on the
+    vehicle id, then counted per batch; no batch's vehicles are gathered in
+    one place.
+    """
+    live = current_rows.select(VID).where(F.col(VID).isNotNull()).distinct().withColumn("_live", F.lit(1))
+    flagged = presence(rows).join(live, VID, "left")
+    per = flagged.groupBy(BID).agg(
+        F.count(F.lit(1)).cast("bigint").alias("vehicles"),
+        F.count("_live").cast("bigint").alias("still_live"),
+    )
+    out = per.join(F.broadcast(batch_list.select(BID, TS, "batch_no")), BID)
+    return out.select(
+        BID,
+        TS,
+        F.col("batch_no").cast("int").alias("batch_no"),
+        "vehicles",
+        "still_live",
+        (F.col("still_live").cast("double") / F.col("vehicles").cast("double")).alias("survival_share"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.star import period_change, rank_within, rollup_star
@@ -234,3 +234,14 @@ def approx_distinct_vehicles_by_county(bronze_rows: DataFrame, rsd: float = 0.01
     return bronze_rows.groupBy("state", "county").agg(
         F.approx_count_distinct("dol_vehicle_id", rsd).cast("double").alias("vehicles")
     )
+
+
+def utility_share_by_county(g: Gold) -> DataFrame:
+    """Each utility's live registrations within a county and its share of the county's total.
+
+    The fact is reduced to (county, utility) first, so the window that sums a
+    county runs over one row per utility of that county.
+    """
+    per = g.rollup(["state", "county", "electric_utility"])
+    county_total = F.sum("registrations").over(Window.partitionBy("state", "county"))
+    return per.withColumn("county_share", F.col("registrations").cast("double") / county_total.cast("double"))
