@@ -122,6 +122,24 @@ def _failure_frame(rule: Rule, failures: DataFrame) -> DataFrame:
     )
 
 
+def _orphan_count_frame(rule: Rule, child: DataFrame, parent: DataFrame) -> DataFrame:
+    """Orphan rows of a relationship rule, counted per key before the anti join.
+
+    The child is reduced to one row per key with its row count (partial
+    aggregation before the shuffle), so a key shared by a large share of
+    the rows costs one row per map task; only distinct keys meet the parent.
+    """
+    fk = rule.columns[0]
+    per_key = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    missing = orphans(per_key, fk, parent, rule.parent_key)
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(rule.table).alias("table_name"),
+        F.lit(rule.kind).alias("check_name"),
+        F.lit(",".join(rule.columns)).alias("column_names"),
+        F.col("failures"),
+    )
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Run ``rules`` over ``tables``: one row per rule with its failures and status.
 
@@ -159,7 +177,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
             parts.append(_failure_frame(rule, check_accepted_values(df, rule.columns[0], rule.values)))
         elif rule.kind == "relationships":
             parent = tables[rule.parent]
-            parts.append(_failure_frame(rule, orphans(df, rule.columns[0], parent, rule.parent_key)))
+            parts.append(_orphan_count_frame(rule, df, parent))
         else:
             raise ValueError(f"unknown check kind: {rule.kind}")
     out = parts[0]

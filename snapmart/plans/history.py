@@ -289,12 +289,15 @@ def reloaded_files(landing: DataFrame) -> DataFrame:
         F.min(TS).alias("first_loaded"),
         F.max(TS).alias("last_loaded"),
     ).where(F.col("batches") >= 2)
-    rows = landing.join(per_file.select("el_input_filename"), "el_input_filename", "left_semi")
+    # One row per export file: small by construction, so it is broadcast and a
+    # file holding a large share of the rows never lands in one join task.
+    files = F.broadcast(per_file.select("el_input_filename", "batches"))
+    rows = landing.join(files.select("el_input_filename"), "el_input_filename", "left_semi")
     per_text = rows.groupBy("el_input_filename", BID, "value").agg(F.count(F.lit(1)).alias("_n"))
     per_value = per_text.groupBy("el_input_filename", "value").agg(
         F.count(F.lit(1)).alias("_batches"), F.min("_n").alias("_lo"), F.max("_n").alias("_hi")
     )
-    checked = per_value.join(per_file.select("el_input_filename", "batches"), "el_input_filename").groupBy(
+    checked = per_value.join(files, "el_input_filename").groupBy(
         "el_input_filename"
     ).agg(F.bool_and((F.col("_batches") == F.col("batches")) & (F.col("_lo") == F.col("_hi"))).alias("same_rows"))
     out = per_file.join(checked, "el_input_filename", "left")

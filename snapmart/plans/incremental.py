@@ -17,22 +17,29 @@ from snapmart.plans import registrations as reg
 from snapmart.sources.tables import delete_insert
 
 
+def _incoming_batches(newer: DataFrame) -> list[str]:
+    """Ids of the batches in ``newer``: one per landed file, a short list.
+
+    Filtering by this list prunes the bronze partitions statically and keeps
+    whole batches, which are large by nature, out of any shuffle by batch id.
+    """
+    return [r[0] for r in newer.select(reg.BATCH_ID).distinct().collect()]
+
+
 def bronze_changes(target: DataFrame | None, landing: DataFrame) -> DataFrame:
     """The batches an incremental bronze load writes, complete: old rows kept plus new rows.
 
     New rows are the landing rows loaded strictly after the target's newest
     load, typed as in a full build. The surrogate key hashes (vehicle,
     batch), so a new row can only replace target rows of its own batch: the
-    delete reads only the target's partitions of the incoming batches (a
-    list of batch ids that prunes its partitions) and the rest of the
-    target is neither read nor rewritten.
+    delete reads only the target's partitions of the incoming batches and the
+    rest of the target is neither read nor rewritten.
     """
     newer = newer_than_target(landing, target, reg.LOADED_AT)
     new_rows = reg.bronze(newer)
     if target is None:
         return new_rows
-    # One id per landed file: a short list, so the target scan prunes by it statically.
-    incoming = [r[0] for r in newer.select(reg.BATCH_ID).distinct().collect()]
+    incoming = _incoming_batches(newer)
     same_batches = target.where(F.col(reg.BATCH_ID).isin(incoming)).select(*reg.BRONZE_COLUMNS)
     return delete_insert(same_batches, new_rows, ["surrogate_key"])
 
@@ -48,7 +55,8 @@ def bronze_increment(target: DataFrame | None, landing: DataFrame) -> DataFrame:
     changes = bronze_changes(target, landing)
     if target is None:
         return changes
-    untouched = target.join(changes.select(reg.BATCH_ID).distinct(), reg.BATCH_ID, "left_anti")
+    incoming = _incoming_batches(newer_than_target(landing, target, reg.LOADED_AT))
+    untouched = target.where(~F.col(reg.BATCH_ID).isin(incoming) | F.col(reg.BATCH_ID).isNull())
     return untouched.select(*reg.BRONZE_COLUMNS).unionByName(changes)
 
 
