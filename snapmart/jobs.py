@@ -299,11 +299,14 @@ def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All declared checks over full builds of every layer (bronze and current each computed once)."""
+    """All declared checks over full builds of every layer, each layer written once and checked as written."""
     bronze_rows = build_bronze(spark, tables_dir)
     silver_rows = overwrite_layer(reg.silver(bronze_rows), new_location(spark, "silver", "silver_ev_data"))
     current_rows = overwrite_layer(reg.current(silver_rows), new_location(spark, "gold", "_current_snapshot"))
-    tables = {"bronze_ev_data": bronze_rows, "silver_ev_data": silver_rows, **reg.gold(current_rows)}
+    gold = {
+        name: overwrite_layer(df, new_location(spark, "gold", name)) for name, df in reg.gold(current_rows).items()
+    }
+    tables = {"bronze_ev_data": bronze_rows, "silver_ev_data": silver_rows, **gold}
     return quality_report(tables, reg.QUALITY_RULES)
 
 
