@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontamination, line_dedup, packing, token_store
+from snapmart.llm import decontamination, line_dedup, packing, shingle_join, token_store
 from snapmart.llm.common import shared_folder
 from snapmart.llm.tokens import tokenizer_file
 
@@ -51,3 +51,8 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by 4-word shingle sets with a Jaccard similarity of 0.85 or more."""
+    return shingle_join.near_duplicates(_table(spark, tables_dir, "documents"), words=4, percent=85)
