@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir), where ``docs`` is all that the stage
 before it kept, and returns a DataFrame. ``run`` writes each stage's result to
-the shared folder as Parquet and reads it back for the next one.
+the shared folder as Parquet and reads it back for the next one. All stages but
+the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -10,11 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontamination, packing
+from snapmart.llm import decontamination, line_dedup, packing, shingle_join, toxicity
 from snapmart.llm.common import stored
 from snapmart.llm.tokens import tokenizer_file
 
 
+def _unused(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have."""
+    return "x" + "_" * max(map(len, docs.columns))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with a toxicity score under 0.3, by a model trained on the labelled ones."""
+    model = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    name = _unused(docs)
+    return toxicity.score(docs, model, tuple(docs.columns), name).filter(F.col(name) < 0.3).select(docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, without lines that three or more of them share; the largest doc_id keeps them."""
+    kept = line_dedup.without_repeated_lines(docs, carried=tuple(docs.columns))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The smallest doc_id of each group of near duplicates, in one row; rows without doc_id all stay."""
+    grouped = shingle_join.near_duplicates(docs, words=5, percent=80)
+    later = grouped.filter("component_id != doc_id").select("doc_id").distinct()
+    name = _unused(docs)
+    single = docs.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return single.dropDuplicates(["doc_id", name]).join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which less than one word in 20 stands in a window of a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
@@ -28,12 +57,16 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
     ("packing", pack),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packed pieces of every document of ``documents`` that the stages keep."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

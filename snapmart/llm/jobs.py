@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontamination, line_dedup, packing, shingle_join, token_store
-from snapmart.llm.common import shared_folder
+from snapmart.llm import decontamination, line_dedup, packing, shingle_join, token_store, toxicity
+from snapmart.llm.common import remainder, shared_folder
 from snapmart.llm.tokens import tokenizer_file
 
 
@@ -40,7 +40,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of 20 code points or more that three documents share, removed from all but the largest doc_id."""
     return line_dedup.without_repeated_lines(_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+        "row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
 
 
@@ -56,3 +56,13 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents connected by 4-word shingle sets with a Jaccard similarity of 0.85 or more."""
     return shingle_join.near_duplicates(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on the labelled ones that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.train(docs, _table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
+    )

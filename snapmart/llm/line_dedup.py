@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapmart.llm.common import cut, raw
 
@@ -142,21 +143,26 @@ def _kept(text: bytes, keep: bytes | None) -> tuple[bytes, int, int]:
     return b"\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def without_repeated_lines(docs: DataFrame, shortest: int = 20, documents: int = 3) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text): doc_id, text without its repeated lines
-    (null becomes empty), n_lines before and n_dropped. Lines as in ``repeated_lines``."""
+def without_repeated_lines(
+    docs: DataFrame, shortest: int = 20, documents: int = 3, carried: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """Every row of ``docs``: a struct ``row`` of its columns ``carried``, its text without
+    repeated lines (null becomes empty), n_lines before and n_dropped. Lines as in
+    ``repeated_lines``."""
     keep = repeated_lines(docs, shortest, documents)
-    joined = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").join(
-        keep, ["doc_id", "version"], "left"
-    )
+    joined = docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text", F.struct(*carried).alias("row")
+    ).join(keep, ["doc_id", "version"], "left")
+    more = "text string, n_lines long, n_dropped long"
+    kind = T.StructType([joined.schema["row"], *T.StructType.fromDDL(more)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_kept(t, k) for t, k in zip(raw(batch.column(1)), batch.column(2).to_pylist())]
+            rows = [_kept(t, k) for t, k in zip(raw(batch.column(0)), batch.column(1).to_pylist())]
             texts, n, dropped = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"],
+                [batch.column(2), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(dropped, pa.int64())],
+                ["row", "text", "n_lines", "n_dropped"],
             )
 
-    return joined.select("doc_id", "text", "keep").mapInArrow(run, "doc_id long, text string, n_lines long, n_dropped long")
+    return joined.select("text", "keep", "row").mapInArrow(run, kind)

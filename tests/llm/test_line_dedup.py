@@ -29,7 +29,7 @@ def by_hand(rows):
 
 @pytest.mark.parametrize("rows", [CASES, odd_documents(), [(i, f"{LONG}\n{i}") for i in range(3000)]])
 def test_equals_counting_by_hand(spark, rows):
-    found = [tuple(r) for r in without_repeated_lines(frame(spark, rows)).collect()]
+    found = [tuple(r) for r in without_repeated_lines(frame(spark, rows)).select("row.*", "text", "n_lines", "n_dropped").collect()]
     assert sorted(found, key=str) == sorted(by_hand(rows), key=str)
 
 
