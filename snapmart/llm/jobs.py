@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontamination, line_dedup, packing, shingle_join, token_store, toxicity
+from snapmart.llm import ball_tree, decontamination, language, line_dedup, packing, shingle_join, token_store, toxicity
 from snapmart.llm.common import remainder, shared_folder
 from snapmart.llm.tokens import tokenizer_file
 
@@ -66,3 +66,19 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score",
         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
     )
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model trained on those that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    return language.identify(docs, language.train(docs)).select(
+        "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding whose vec_id is divisible by 50, the five others with the highest inner product."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), ball_tree.whole_numbers("embedding").alias("vector")
+    )
+    return ball_tree.nearest(vectors.filter("id % 50 = 0"), vectors)

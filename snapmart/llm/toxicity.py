@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 from snapmart.llm.common import raw, remainder
 from snapmart.llm.decontamination import words_of
 from snapmart.llm.recurrent import Adam, BiGRU
+from snapmart.llm.vocabulary import Vocabulary
 
 SPAN, STRIDE = 32, 16
 _BUCKETS = 1 << 18
-_MOST_WORDS = 400_000
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,31 +81,6 @@ class Evidence:
         return table
 
 
-class Vocabulary:
-    """Rows of an input table for words as they turn up; row 0 is padding."""
-
-    def __init__(self, evidence: Evidence, after=lambda table: {"x": table}):
-        self.evidence, self.after = evidence, after
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows: dict[bytes, int] = {}
-        self.tables = self.after(np.zeros((1, 4), np.float32))
-        self.used = 1
-
-    def at(self, docs: list[list[bytes]]) -> list[np.ndarray]:
-        new = [w for w in {w for d in docs for w in d} if w not in self.rows]
-        if new:
-            more = self.after(self.evidence.inputs(new))
-            for k, x in more.items():
-                if self.used + len(new) > len(self.tables[k]):
-                    self.tables[k] = np.concatenate((self.tables[k], np.zeros((len(self.tables[k]) + len(new), x.shape[1]), np.float32)))
-                self.tables[k][self.used : self.used + len(new)] = x
-            self.rows.update(zip(new, range(self.used, self.used + len(new))))
-            self.used += len(new)
-        return [np.fromiter(map(self.rows.__getitem__, d), np.int32, len(d)) for d in docs]
-
-
 def _windows(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All windows of the documents, and each one's document; a short document is one padded window."""
     found, owners = [], []
@@ -157,7 +132,8 @@ class Model:
             part = [d for d, o in zip(docs, own) if o]
             if not part:
                 continue
-            words = Vocabulary(Evidence([d for d, o in zip(docs, own) if not o], labels[~own]))
+            other = Evidence([d for d, o in zip(docs, own) if not o], labels[~own])
+            words = Vocabulary(lambda new: {"x": other.inputs(new)}, most=10**9)
             found, owner = _windows(words.at(part))
             table.append(words.tables["x"][1 : words.used])
             windows.append(np.where(found > 0, found + base - 1, 0))
@@ -180,12 +156,10 @@ class Model:
 
     def scorer(self):
         """A function from texts to scores between 0 and 1, for one worker."""
-        words = Vocabulary(self.evidence, self.network.gates)
+        words = Vocabulary(lambda new: self.network.gates(self.evidence.inputs(new) if new else np.zeros((1, 4), np.float32)))
 
         def score(texts: list[bytes]) -> np.ndarray:
             docs = [words_of(t) for t in texts]
-            if len(words.rows) > _MOST_WORDS:
-                words.clear()
             windows, owners = _windows(words.at(docs))
             highest, _ = _highest(self.network, words.tables, windows, owners)
             x = self.weights[0] * highest + self.weights[1] * np.log1p([len(d) for d in docs]) + self.weights[2]
