@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import ball_tree, decontamination, language, line_dedup, packing, shingle_join, token_store, toxicity
+from snapmart.llm import ball_tree, decontamination, language, language_model, line_dedup, packing, shingle_join, token_store, toxicity
 from snapmart.llm.common import remainder, shared_folder
 from snapmart.llm.tokens import tokenizer_file
 
@@ -82,3 +82,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("vec_id").cast("long").alias("id"), ball_tree.whole_numbers("embedding").alias("vector")
     )
     return ball_tree.nearest(vectors.filter("id % 50 = 0"), vectors)
+
+
+def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document, by a context tree over bytes and by smoothed word counts."""
+    docs = _table(spark, tables_dir, "documents")
+    trained = language_model.train(docs.filter(remainder("doc_id", 7) != 2))
+    return language_model.score(docs, trained).select(
+        "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(trained.tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte",
+    )
