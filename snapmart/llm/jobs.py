@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import ball_tree, decontamination, language, language_model, line_dedup, packing, shingle_join, token_store, toxicity
+from snapmart.llm import ball_tree, decontamination, language, language_model, line_dedup, packing, repeats, shingle_join, token_store, toxicity
 from snapmart.llm.common import remainder, shared_folder
 from snapmart.llm.tokens import tokenizer_file
 
@@ -92,3 +92,12 @@ def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(trained.tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte",
     )
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strings of 200 bytes that occur more than once, removed from every document."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.without_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
