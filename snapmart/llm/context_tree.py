@@ -72,6 +72,16 @@ class ContextTree:
                 self.children[parent[own[there]], contexts[own[there]] >> 8 * (depth - 1)] = own[there]
         self._weigh(table, parent, limits)
 
+    def __getstate__(self) -> dict:
+        """Few of the possible longer contexts exist, so only those are sent to tasks."""
+        there = np.flatnonzero(self.children)
+        return {"logs": self.logs, "there": there.astype(np.int32), "children": self.children.ravel()[there]}
+
+    def __setstate__(self, state: dict) -> None:
+        self.logs = state["logs"]
+        self.children = np.zeros(self.logs.shape, np.int32)
+        self.children.ravel()[state["there"]] = state["children"]
+
     def _weigh(self, table: np.ndarray, parent: np.ndarray, limits: np.ndarray) -> None:
         """Fill ``logs``: log10 of each byte's probability in each context."""
         own_share = np.ones((len(table), 256), np.float32)
