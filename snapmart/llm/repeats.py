@@ -27,6 +27,7 @@ _GRAM = 40
 _SEGMENT = 8_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
+_NO_ID = -(2**63) + 1  # stands for a null doc_id
 
 
 def _hashed_grams(text: np.ndarray) -> np.ndarray:
@@ -163,10 +164,9 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     documents and may cut characters, so the rest is binary. A null text is
     empty. Repeated rows repeat each other's strings.
     """
-    own = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(-(2**63) + 1)).cast("long").alias("id"), F.hash("text").alias("version"), "text"
-    )
-    found = _anchored(own.select("id", "version", "text"), length)
+    # Both joins with the texts need the same columns, so the texts are shuffled once.
+    own = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), F.hash("text").alias("version"), "text")
+    found = _anchored(own, length)
     met = found.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")).filter("n > 1")
     again = cut(found.join(met.select("key", (F.col("low") == F.col("high")).alias("alike")), "key"))
 
@@ -201,6 +201,6 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 ["doc_id", "kept", "n_bytes", "spans"],
             )
 
-    return own.join(spans, ["id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    return own.join(spans, ["id", "version"], "left").select(F.when(F.col("id") != _NO_ID, F.col("id")), "text", "spans").mapInArrow(
         run, f"doc_id long, kept binary, n_bytes long, spans {SPANS}"
     )
