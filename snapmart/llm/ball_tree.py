@@ -147,7 +147,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int
         .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("floor", F.lit(_LOWEST)).alias("floor")))).alias("floors"))
         .select("query", F.col("floors.floor").alias("floor"))
     )
-    found = _searched(blocks.join(with_floor, "query").crossJoin(shards), k)
+    # Sorted by shard, so that a task builds each tree once.
+    sent = blocks.join(with_floor, "query").crossJoin(F.broadcast(shards.select("shard")))
+    found = _searched(sent.join(shards.hint("merge"), "shard"), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
