@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """The smallest doc_id of each group of near duplicates, in one row; rows without doc_id all stay."""
     grouped = shingle_join.near_duplicates(docs, words=5, percent=80)
     later = grouped.filter("component_id != doc_id").select("doc_id").distinct()
-    name = _unused(docs)
-    single = docs.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    return single.dropDuplicates(["doc_id", name]).join(later, "doc_id", "left_anti").select(docs.columns)
+    # Both steps need the same partitioning, so the texts are shuffled once.
+    kept = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
+    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
