@@ -24,9 +24,7 @@ from snapmart.sources import exports
 from snapmart.sources.tables import (
     new_location,
     overwrite_layer,
-    overwrite_partitions,
     read_jdbc,
-    read_partitioned,
     spread,
     write_jdbc,
 )
@@ -426,12 +424,16 @@ def bronze_incremental_load(spark: SparkSession, tables_dir: str, cut_place: int
     """
     rows = landing(spark, tables_dir)
     cut = load_time_at(rows, cut_place)
-    path = new_location(spark, "bronze", "bronze_ev_data")
     target = overwrite_layer(
-        reg.bronze(rows.where(F.col(reg.LOADED_AT) <= cut)), path, partition_by=BRONZE_PARTITIONS
+        reg.bronze(rows.where(F.col(reg.LOADED_AT) <= cut)),
+        new_location(spark, "bronze", "bronze_ev_data"),
+        partition_by=BRONZE_PARTITIONS,
+    )
+    return overwrite_layer(
+        incremental.bronze_increment(target, rows),
+        new_location(spark, "bronze", "bronze_ev_data"),
+        partition_by=BRONZE_PARTITIONS,
     )
-    overwrite_partitions(incremental.bronze_changes(target, rows), path, BRONZE_PARTITIONS)
-    return read_partitioned(spark, path, target.schema)
 
 
 def silver_incremental_refresh(spark: SparkSession, tables_dir: str, cut_place: int = 5) -> DataFrame:

@@ -68,17 +68,18 @@ def check_freshness(
     """One row: newest ``ts``, age in whole seconds and ``pass``/``fail``.
 
     The age limit compares exact intervals, fractions of a second included;
-    an empty table fails.
+    an empty table fails. Neither time has a zone, so the session's doesn't matter.
     """
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     newest = df.agg(F.max(F.col(ts)).alias("max_loaded_timestamp"))
-    micros = F.unix_micros(as_of_lit.cast("timestamp")) - F.unix_micros(F.col("max_loaded_timestamp").cast("timestamp"))
+    age = as_of_lit - F.col("max_loaded_timestamp")
     status = F.when(
-        F.col("max_loaded_timestamp").isNotNull() & (micros <= F.lit(error_after_seconds * 1_000_000)),
+        F.col("max_loaded_timestamp").isNotNull() & (age <= F.make_dt_interval(secs=F.lit(error_after_seconds))),
         F.lit("pass"),
     ).otherwise(F.lit("fail"))
-    age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
-    return newest.select("max_loaded_timestamp", age.alias("age_seconds"), status.alias("status"))
+    part = {unit: F.extract(F.lit(unit), age) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = part["DAY"] * 86_400 + part["HOUR"] * 3_600 + part["MINUTE"] * 60 + part["SECOND"]
+    return newest.select("max_loaded_timestamp", F.floor(seconds).cast("bigint").alias("age_seconds"), status.alias("status"))
 
 
 @dataclass(frozen=True)

@@ -119,7 +119,10 @@ def read_envelope(spark: SparkSession, paths: str | Sequence[str], partitions: i
     headers = raw.select(
         "file_name",
         F.col("meta.view.columns").alias("columns"),
-        F.timestamp_seconds(F.col("meta.view.createdAt")).cast("timestamp_ntz").alias("exported_at"),
+        (
+            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(secs=F.col("meta.view.createdAt"))
+        ).alias("exported_at"),
     )
     rows = raw.select("file_name", F.posexplode("data").alias("row_index", "cells")).select(
         "file_name", F.col("row_index").cast("bigint").alias("row_index"), "cells"
@@ -205,13 +208,22 @@ def _record(names: Column, fields: Column, cells: Column) -> Column:
     ).otherwise(record)
 
 
+def _missing(what: str, kind: str) -> Column:
+    name = F.coalesce("file_name", F.lit("(no name)"))
+    return F.raise_error(F.concat(F.lit(f"export file without a {what}: "), name)).cast(kind)
+
+
 def decode_rows(headers: DataFrame, rows: DataFrame) -> DataFrame:
-    """``(file_name, row_index, record)`` for every row, decoded by its own file's header."""
+    """``(file_name, row_index, record)`` for every row, decoded by its own file's header.
+
+    A row whose file has no header fails the read.
+    """
     layout = F.broadcast(header_layout(headers))
-    joined = rows.join(layout, "file_name", "inner")
-    return joined.select(
-        "file_name", "row_index", _record(F.col("names"), F.col("fields"), F.col("cells")).alias("record")
+    joined = rows.join(layout, "file_name", "left")
+    record = F.when(F.col("names").isNull(), _missing("header", "map<string,string>")).otherwise(
+        _record(F.col("names"), F.col("fields"), F.col("cells"))
     )
+    return joined.select("file_name", "row_index", record.alias("record"))
 
 
 def uuid_from_text(c: Column) -> Column:
@@ -255,7 +267,9 @@ def batch_plan(spark: SparkSession, batches: dict[str, tuple[str, object]]) -> D
 
 
 def _stamp(decoded: DataFrame, plan: DataFrame) -> DataFrame:
-    stamped = decoded.join(F.broadcast(plan), "file_name", "inner")
+    """Add each file's batch lineage; a row whose file has no batch or no load time fails."""
+    loaded = F.coalesce("el_loaded_timestamp", _missing("planned load time", "timestamp_ntz"))
+    stamped = decoded.join(F.broadcast(plan), "file_name", "left").withColumn("el_loaded_timestamp", loaded)
     return stamped.withColumn("el_loaded_date", F.to_date("el_loaded_timestamp"))
 
 

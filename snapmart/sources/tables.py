@@ -91,27 +91,6 @@ def overwrite_layer(
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of the table at ``path`` that ``df`` has rows for.
-
-    Spark writes the new partitions to a staging folder and moves them in at
-    commit, so a failed run leaves the table as it was and the untouched
-    partitions are never rewritten.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A partitioned table in the column order of ``schema``."""
-    back = spark.read.option("basePath", path).schema(schema).parquet(path)
-    return back.select(*schema.fieldNames())
-
-
 def _read_partitioned(df: DataFrame, path: str) -> DataFrame:
     back = df.sparkSession.read.option("basePath", path).schema(df.schema).parquet(path)
     return back.select(*df.columns)
