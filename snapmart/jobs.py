@@ -11,7 +11,7 @@ referred to by their place in load order, resolved inside the plan.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from snapmart.operators.quality import check_freshness, quality_report
 from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
+from snapmart.plans import warehouse as stored
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
 from snapmart.sources.tables import (
+    dealt,
     new_location,
     overwrite_layer,
     read_jdbc,
-    spread,
     write_jdbc,
 )
+from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import landing as stream_landing
 from snapmart.streaming import silver as stream_silver
 
@@ -45,7 +47,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(reg.read_landing(spark, table_path(tables_dir, LANDING)))
+    return dealt(reg.read_landing(spark, table_path(tables_dir, LANDING)))
 
 
 def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(exports.read_rows(spark, table_path(tables_dir, ROWS)))
+    return dealt(exports.read_rows(spark, table_path(tables_dir, ROWS)))
 
 
 def _bronze(spark, d):
@@ -226,11 +228,14 @@ def star_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reports ----------------------------------------------------------------------
+#
+# With ``warehouse``, the folder of a stored warehouse, a report reads its gold
+# tables; without it, gold is first built from the landing table.
 
 
 def _report(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_gold(spark, tables_dir))
+    def job(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+        return fn(stored.gold(Warehouse(spark, warehouse)) if warehouse else _gold(spark, tables_dir))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -400,6 +405,18 @@ def registrations_by_make_between_batches(
     )
 
 
+def current_vehicles_by_batch_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current snapshot as it stood after every landed batch."""
+    land = landing(spark, tables_dir)
+    return history.current_by_batch(reg.bronze(land), history.batches(land))
+
+
+def build_vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the periods during which each vehicle's record stayed the same."""
+    periods = history.vehicle_history(_bronze(spark, tables_dir))
+    return overwrite_layer(periods, new_location(spark, "silver", "vehicle_history"))
+
+
 def location_coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _current(spark, tables_dir)
     return history.location_coordinate_conflicts(c, reg.dim_location(c))
@@ -452,6 +469,68 @@ def silver_incremental_refresh(spark: SparkSession, tables_dir: str, cut_place:
     )
 
 
+def open_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> Warehouse:
+    """The stored warehouse at ``warehouse`` (default: a new folder), built from the landing table if it is empty."""
+    store = Warehouse(spark, warehouse or new_location(spark, "warehouse", "register"))
+    if not store.version:
+        stored.add_batches(store, landing(spark, tables_dir))
+    return store
+
+
+def extend_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Land every pending export as a batch of its own in a stored warehouse; return its gold as one table.
+
+    A file's batch is newer than all before it. A file that this job landed
+    already is left alone, so a stopped run can simply be started again.
+    """
+    store = open_warehouse(spark, tables_dir, warehouse)
+    h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
+    plan = exports.batch_plan_from_names(h, salt="landing:").select("file_name", reg.BATCH_ID).distinct()
+    for name, batch in plan.orderBy("file_name").collect():  # one row per pending file
+        if stored.has_batch(store, batch):
+            continue
+        newest = store.read(stored.LANDING).agg(F.max(reg.LOADED_AT)).first()[0]
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        loaded = max(now, newest + timedelta(seconds=1)) if newest else now
+        one = F.col("file_name") == name
+        stored.add_batches(
+            store, exports.land_exports(h.where(one), r.where(one), exports.batch_plan(spark, {name: (batch, loaded)}))
+        )
+    return stored.gold(store).star()
+
+
+def backfill_late_exports(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Add exports older than the newest batch, which an incremental load skips, to a stored warehouse.
+
+    Each late file not landed yet becomes a batch loaded at the time in its name.
+    Returns silver.
+    """
+    store = open_warehouse(spark, tables_dir, warehouse)
+    h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
+    landed = store.read(stored.LANDING)
+    known = landed.select(F.col("el_input_filename").alias("file_name")).distinct()
+    newest = stored.batch_rows(store, stored.LANDING).agg(F.max(reg.LOADED_AT)).scalar()
+    late = exports.late_files(h, newest).where("late").join(known, "file_name", "left_anti").select("file_name").distinct()
+    names = [row[0] for row in late.collect()]  # one row per late file
+    if names:
+        some = F.col("file_name").isin(names)
+        plan = exports.batch_plan_from_names(h.where(some))
+        stored.add_batches(store, exports.land_exports(h.where(some), r.where(some), plan))
+    return store.read(stored.SILVER)
+
+
+def roll_back_batch(
+    spark: SparkSession, tables_dir: str, batch: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Take one batch (default: the newest) out of every layer of a stored warehouse; return its gold as one table."""
+    store = open_warehouse(spark, tables_dir, warehouse)
+    if batch is None:
+        batch = stored.batch_rows(store, stored.LANDING).agg(F.max_by(reg.BATCH_ID, reg.LOADED_AT)).first()[0]
+    if batch is not None:
+        stored.take_back(store, batch)
+    return stored.gold(store).star()
+
+
 def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the pending exports, check freshness, then build and check every layer in order.
 

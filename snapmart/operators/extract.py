@@ -4,7 +4,8 @@ A landing row holds one record as JSON text. ``extract_typed`` parses that
 text once per row (a single ``from_json`` into an all-text struct) and then
 casts each wanted field by its spec: bounded text is cut to its limit, integer
 text is parsed strictly, and anything else in the record is ignored. A field
-the record lacks, or holds as JSON null, becomes NULL.
+the record lacks, or holds as JSON null, becomes NULL. Text that is no JSON
+fails the job: it would otherwise pass for a record without any field.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def typed_field(raw: Column, field: Field) -> Column:
 def parse_record(json_col: Column | str, fields: Sequence[Field]) -> Column:
     """The record parsed once into a struct of texts, one member per source key."""
     col = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.from_json(col, text_struct(fields))
+    return F.from_json(col, text_struct(fields), {"mode": "FAILFAST"})
 
 
 def extract_typed(

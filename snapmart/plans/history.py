@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.columns import surrogate_key
 from snapmart.operators.extract import Field, extract_typed
+from snapmart.operators.snapshots import latest_per_key
 from snapmart.plans import registrations as reg
 
 VID = reg.VEHICLE_ID
@@ -359,3 +360,54 @@ def batch_survival(rows: DataFrame, batch_list: DataFrame, current_rows: DataFra
         "still_live",
         (F.col("still_live").cast("double") / F.col("vehicles").cast("double")).alias("survival_share"),
     )
+
+
+def _snapshot_versions(bronze_rows: DataFrame) -> DataFrame:
+    """Each vehicle's best version in every snapshot that holds it."""
+    return latest_per_key(bronze_rows, [VID, TS], [reg.UPDATED_AT])
+
+
+def current_by_batch(bronze_rows: DataFrame, batch_list: DataFrame) -> DataFrame:
+    """The current snapshot as it stood after every batch, in one pass over the history.
+
+    A version wins when no earlier snapshot held a better one of its vehicle. After
+    a batch, the live vehicles are the winners of the newest snapshot that has any.
+    """
+    earlier = Window.partitionBy(VID).orderBy(TS).rowsBetween(Window.unboundedPreceding, -1)
+    undated = F.col(reg.UPDATED_AT).isNull()
+    beaten = ~undated & (
+        F.coalesce(F.max(undated).over(earlier), F.lit(False))
+        | F.coalesce(F.max(reg.UPDATED_AT).over(earlier) > F.col(reg.UPDATED_AT), F.lit(False))
+    )
+    winners = _snapshot_versions(bronze_rows).withColumn("_beaten", beaten).where(~F.col("_beaten"))
+    with_winners = winners.select(F.col(TS).alias("_live")).distinct()
+    so_far = Window.orderBy("as_of_loaded_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    as_of = (
+        batch_list.select(F.col(BID).alias("as_of_batch"), F.col(TS).alias("as_of_loaded_timestamp"))
+        .join(with_winners, F.col("as_of_loaded_timestamp") == F.col("_live"), "left")
+        .withColumn("_live", F.max("_live").over(so_far))
+    )
+    live = winners.join(as_of, F.col(TS) == F.col("_live"))
+    return reg.clean_current(live, ("as_of_batch", "as_of_loaded_timestamp"))
+
+
+def vehicle_history(bronze_rows: DataFrame) -> DataFrame:
+    """Per vehicle, the periods of successive snapshots during which its record stayed the same.
+
+    ``valid_to`` is the first snapshot after the period, NULL while it lasts.
+    """
+    times = bronze_rows.select(TS).distinct()
+    in_order = Window.orderBy(TS)
+    snapshots = times.select(TS, F.row_number().over(in_order).alias("_no"), F.lead(TS).over(in_order).alias("_next"))
+    versions = _snapshot_versions(bronze_rows.where(F.col(VID).isNotNull())).join(snapshots, TS)
+    versions = versions.select(VID, TS, "_no", "_next", F.struct(*CHANGE_FIELDS).alias("_record"))
+    w = Window.partitionBy(VID).orderBy("_no")
+    goes_on = (F.lag("_no").over(w) == F.col("_no") - 1) & F.lag("_record").over(w).eqNullSafe(F.col("_record"))
+    starts = versions.withColumn("_start", F.when(goes_on, 0).otherwise(1))
+    periods = starts.withColumn("_period", F.sum("_start").over(w)).groupBy(VID, "_period").agg(
+        F.min(TS).alias("valid_from"),
+        F.max_by("_next", "_no").alias("valid_to"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.first("_record").alias("_record"),
+    )
+    return periods.select(VID, "valid_from", "valid_to", "snapshots", "_record.*")

@@ -154,10 +154,11 @@ def silver_columns(bronze_rows: DataFrame) -> DataFrame:
     return bronze_rows.select(*SILVER_COLUMNS)
 
 
-def clean_current(live: DataFrame) -> DataFrame:
-    """Cleaned columns of live silver rows: default names, recoded eligibility, coordinates."""
+def clean_current(live: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and the cleaned columns of live silver rows: default names, recoded eligibility, coordinates."""
     point = parse_point("geocoded_column")
     return live.select(
+        *keep,
         VEHICLE_ID,
         "vin_1_10",
         default_if_empty("county", "Unknown").alias("county"),

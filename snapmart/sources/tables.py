@@ -16,7 +16,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 _ROOT_CONF = "spark.checkpoint.dir"
 
@@ -49,27 +48,13 @@ def new_location(spark: SparkSession, layer: str, name: str, root: str | None =
     return f"{base}/{layer}/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+def dealt(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over ``snapmart.input.partitions`` tasks, where the session sets that.
 
-    A few large unsplittable files (one Parquet row group each) give one task
-    per file, which would leave every later parse single-threaded. Only then
-    are the rows dealt round-robin over ``min_partitions`` (default: the
-    cluster's default parallelism); a scan that already has that many splits,
-    as any large input does, is returned unchanged and no shuffle is added.
+    Useful for a few large files that can't be split. Unset, rows stay as read.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
-def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan a Parquet table, with a declared schema when one is given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    partitions = df.sparkSession.conf.get("snapmart.input.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def overwrite_layer(
