@@ -7,13 +7,20 @@ estimates of the contexts one byte longer; the weights that the training data
 give to either are worked out once from the deepest contexts upwards. A byte's
 probability then mixes the estimates of all depths and depends on the context
 only, so texts are scored by table lookups.
+
+Contexts that end in the same ``NEAR`` bytes are weighed without any others, so
+the tree is worked out in parts. Only the shorter contexts, whose number the
+alphabet bounds, need sums over all parts.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 DEPTH = 5
+NEAR = 3
 
 
 def packed(text: np.ndarray) -> np.ndarray:
@@ -37,94 +44,77 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions behind counts of 256 bytes (heap order, column 0 unused)."""
-    heap = np.zeros((len(counts), 512), np.float64)
-    heap[:, 256:] = counts
-    for i in reversed(range(8)):
-        low, high = 1 << i, 2 << i
-        heap[:, low:high] = heap[:, high : 2 * high : 2] + heap[:, high + 1 : 2 * high : 2]
-    return heap[:, 0::2][:, :256], heap[:, 1::2][:, :256]
-
-
-class ContextTree:
-    """A weighted tree of contexts. Row by row, ``counts`` says how often ``next_bytes``
-    followed ``contexts``: numbers whose lowest byte is the latest one, of ``depths``
-    bytes. A context counts only if the one a byte shorter is there."""
-
-    def __init__(self, depths, contexts, next_bytes, counts):
-        both = (np.asarray(depths, np.int64) << 8 * DEPTH) | np.asarray(contexts, np.int64)
-        distinct, place = np.unique(both, return_inverse=True)
-        depths, contexts = distinct >> 8 * DEPTH, distinct & ((1 << 8 * DEPTH) - 1)
-        table = np.zeros((max(1, len(distinct)), 256), np.float32)
-        np.add.at(table, (place, np.asarray(next_bytes, np.int64)), np.asarray(counts, np.float32))
-        limits = np.searchsorted(depths, np.arange(DEPTH + 2))
-        self.children = np.zeros((len(table), 256), np.int32)
-        parent = np.full(len(table), -1, np.int64)
-        for depth in range(1, DEPTH + 1):
-            own = np.arange(limits[depth], limits[depth + 1])
-            above = contexts[limits[depth - 1] : limits[depth]]
-            if len(own) and len(above):
-                shorter = contexts[own] & ((1 << 8 * (depth - 1)) - 1)
-                at = np.minimum(np.searchsorted(above, shorter), len(above) - 1)
-                there = above[at] == shorter
-                parent[own[there]] = limits[depth - 1] + at[there]
-                self.children[parent[own[there]], contexts[own[there]] >> 8 * (depth - 1)] = own[there]
-        self._weigh(table, parent, limits)
-
-    def __getstate__(self) -> dict:
-        """Few of the possible longer contexts exist, so only those are sent to tasks."""
-        there = np.flatnonzero(self.children)
-        return {"logs": self.logs, "there": there.astype(np.int32), "children": self.children.ravel()[there]}
-
-    def __setstate__(self, state: dict) -> None:
-        self.logs = state["logs"]
-        self.children = np.zeros(self.logs.shape, np.int32)
-        self.children.ravel()[state["there"]] = state["children"]
-
-    def _weigh(self, table: np.ndarray, parent: np.ndarray, limits: np.ndarray) -> None:
-        """Fill ``logs``: log10 of each byte's probability in each context."""
-        own_share = np.ones((len(table), 256), np.float32)
-        below = np.zeros((len(table), 256), np.float32)  # log probability by the longer contexts
-        covered = np.zeros_like(table)
-        for depth in reversed(range(DEPTH + 1)):
-            for low in range(limits[depth], limits[depth + 1], 2048):
-                at = np.arange(low, min(limits[depth + 1], low + 2048))
-                direct = _estimate(*_decisions(table[at]))
-                longer = below[at] + _estimate(*_decisions(np.maximum(table[at] - covered[at], 0)))
-                has = self.children[at].any(1)[:, None]
-                both = np.where(has, np.logaddexp(direct, longer) - np.log(2), direct)
-                own_share[at] = np.where(has, np.exp(direct - np.log(2) - both), 1)
-                linked = parent[at] >= 0
-                np.add.at(below, parent[at][linked], both[linked].astype(np.float32))
-                np.add.at(covered, parent[at][linked], table[at][linked])
-        del below, covered
-        self.logs = np.zeros((len(table), 256), np.float32)
-        mixed, left = np.zeros((len(table), 256), np.float32), np.ones((len(table), 256), np.float32)
-        for depth in range(DEPTH + 1):
-            for low in range(limits[depth], max(limits[depth + 1], 1 if not depth else 0), 2048):
-                at = np.arange(low, max(min(limits[depth + 1], low + 2048), low + 1))
-                up = parent[at]
-                linked = up >= 0
-                mixed[at[linked]], left[at[linked]] = mixed[up[linked]], left[up[linked]]
-                zeros, ones = _decisions(table[at])
-                one = (ones + 0.5) / (zeros + ones + 1)
-                p = np.log10(np.clip(mixed[at] + left[at] * one, 1e-12, 1))
-                q = np.log10(np.clip(1 - mixed[at] - left[at] * one, 1e-12, 1))
-                logs = np.zeros((len(at), 1))
-                for level in range(8):
-                    low_node, high_node = 1 << level, 2 << level
-                    logs = np.stack((logs + q[:, low_node:high_node], logs + p[:, low_node:high_node]), 2).reshape(len(at), -1)
-                self.logs[at] = logs
-                mixed[at] += left[at] * own_share[at] * one
-                left[at] *= 1 - own_share[at]
-
-    def score(self, text: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte of texts with ``DEPTH`` zero bytes before each."""
-        n = len(text) - DEPTH
-        node, going = np.zeros(n, np.int32), np.arange(n)
-        for back in range(1, DEPTH + 1):
-            deeper = self.children[node[going], text[going + DEPTH - back]]
-            going, deeper = going[deeper > 0], deeper[deeper > 0]
-            node[going] = deeper
-        return self.logs[node, text[DEPTH:]]
+class Sums(NamedTuple):
+    """For binary decisions in contexts of one depth: how often each way was taken,
+    and the log probability that the longer contexts give to that.
+
+    A key holds the context, whose lowest byte is the latest one, and below it
+    the decision's place in a heap of 255.
+    """
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray
+
+
+class Level(NamedTuple):
+    """The decisions met in contexts of one depth, sorted by key: the estimate that the
+    bit is one, and the weight of that estimate against those of the longer contexts."""
+
+    keys: np.ndarray
+    one: np.ndarray
+    share: np.ndarray
+
+
+def _decisions(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and bits of the eight decisions behind the last byte of each sequence, with all bytes before it."""
+    byte = sequences[:, None] & 255
+    down = np.arange(8)
+    return sequences[:, None] >> 8 << 8 | (byte | 256) >> (8 - down), (byte >> (7 - down) & 1).astype(bool)
+
+
+def _summed(keys: np.ndarray, *values: np.ndarray) -> Sums:
+    distinct, place = np.unique(keys, return_inverse=True)
+    return Sums(distinct, *(np.bincount(place, v, len(distinct)) for v in values))
+
+
+def counted(sequences: np.ndarray, counts: np.ndarray) -> Sums:
+    """The decisions in the deepest contexts, from distinct sequences of ``packed`` and their counts."""
+    keys, bits = _decisions(sequences)
+    n = np.broadcast_to(counts[:, None], bits.shape)
+    return _summed(keys.ravel(), np.where(bits, 0, n).ravel(), np.where(bits, n, 0).ravel(), np.zeros(bits.size))
+
+
+def weighed(sums: Sums, deepest: int, shallowest: int) -> tuple[list[Level], Sums]:
+    """Levels from ``shallowest`` to ``deepest``, whose decisions are ``sums``, and the sums for the depth above."""
+    levels = []
+    for depth in range(deepest, shallowest - 1, -1):
+        keys, zeros, ones, below = sums
+        both = direct = _estimate(zeros, ones)
+        if depth < DEPTH:
+            both = np.logaddexp(direct, below) - np.log(2)
+        share = np.exp(direct - np.log(2) - both) if depth < DEPTH else np.ones(len(keys))
+        levels.insert(0, Level(keys, (ones + 0.5) / (zeros + ones + 1), share))
+        sums = _summed(keys & ((1 << 8 * depth) - 1), zeros, ones, both) if depth else sums
+    return levels, sums
+
+
+def log_probabilities(sequences: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """log10 probability of the last byte of each sequence after the others, by the levels of all depths.
+
+    The longest known context ends the mixture; a decision not met in a known context is even."""
+    asked, bits = _decisions(sequences)
+    mixed, left, one = np.zeros(asked.shape), np.ones(asked.shape), np.full(asked.shape, 0.5)
+    for depth, level in enumerate(levels):
+        if not len(level.keys):
+            break
+        keys = asked & ((1 << 8 * (depth + 1)) - 1)
+        at = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
+        met = level.keys[at] == keys
+        here, share = np.where(met, level.one[at], 0.5), np.where(met, level.share[at], 0.5)
+        # Every known context has met its first decision.
+        one = np.where(met[:, :1], mixed + left * here, one)
+        mixed += left * share * here
+        left *= 1 - share
+    return np.log10(np.clip(np.where(bits, one, 1 - one), 1e-12, 1)).sum(1)
