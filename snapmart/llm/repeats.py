@@ -7,7 +7,9 @@ of all bytes that the anchor's strings cover. An anchor found once is done with;
 if all texts around it are equal, all its strings repeat. What remains, mostly
 the edges of shared passages, is compared by suffix arrays: texts are filed under
 the bytes to the left and to the right of their anchor, of which equal strings
-share one side at least, and every distinct text is filed once.
+share one side at least, and every distinct text is filed once. Files with many
+texts, as at the edges of a passage that stands in a third of all documents, are
+compared by sorting their strings over all tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import cut, raw, runs
+from snapmart.llm.common import cut, raw, runs, stored
 from snapmart.llm.suffix_sort import repeated_windows
 
 _GRAM = 40
@@ -155,14 +157,112 @@ def _compared(filed: DataFrame, length: int) -> DataFrame:
     return filed.repartition("file").sortWithinPartitions("file").mapInArrow(run, f"key long, around long, spans {SPANS}").filter("size(spans) > 0")
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def _strings(texts: DataFrame, length: int) -> DataFrame:
+    """Strings of ``texts`` (key, around, own) whose hash occurs more than once, with their starts."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                some = batch.slice(low, 1000)
+                own = some.column(2).to_pylist()
+                n = np.array([len(t) - length + 1 for t in own])
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(t[i : i + length]) for t in own for i in range(len(t) - length + 1)), np.uint64, n.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes.view(np.int64)), *(pa.array(np.repeat(some.column(i).to_numpy(), n)) for i in (0, 1)),
+                        pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in n])),
+                    ],
+                    ["hash", "key", "around", "start"],
+                )
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                some = batch.slice(low, 500)
+                starts = some.column(3).to_pylist()
+                n = [len(x) for x in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([t[i : i + length] for t, at in zip(some.column(2).to_pylist(), starts) for i in at], pa.binary()),
+                        *(pa.array(np.repeat(some.column(i).to_numpy(), n)) for i in (0, 1)),
+                        pa.array([i for at in starts for i in at], pa.int32()),
+                    ],
+                    ["string", "key", "around", "start"],
+                )
+
+    every = texts.mapInArrow(hashed, "hash long, key long, around long, start int")
+    met = every.groupBy("hash").count().filter("count > 1")
+    starts = every.join(met, "hash", "left_semi").groupBy("key", "around").agg(F.collect_list("start").alias("starts"))
+    return texts.join(starts, ["key", "around"]).select("key", "around", "own", "starts").mapInArrow(
+        cut_out, "string binary, key long, around long, start int"
+    )
+
+
+def _compared_by_range(texts: DataFrame, length: int) -> DataFrame:
+    """As ``_compared``, for distinct texts (key, around, own) of any number: sorted
+    strings are compared with their neighbours, and equal ones may lie in several tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(some: pa.RecordBatch, edge: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [some.column(0) if edge else pa.nulls(some.num_rows, pa.binary()), *some.columns[1:]], ["edge", "key", "around", "start"]
+            )
+
+        before = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if before is None:
+                yield rows(batch.slice(0, 1), True)
+            held = batch if before is None else pa.Table.from_batches([before, batch]).combine_chunks().to_batches()[0]
+            strings = held.column(0).to_pylist()
+            equal = np.array([a == b for a, b in zip(strings, strings[1:])], bool)
+            yield rows(held.filter(pa.array(np.append(equal, False) | np.append(False, equal))), False)
+            before = held.slice(held.num_rows - 1)
+        if before is not None:
+            yield rows(before, True)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for starts in batch.column(2).to_pylist():
+                found = np.array(sorted(starts))
+                spans.append([{"start": x, "end": y} for x, y in zip(*(z.tolist() for z in _merged(found, found + length)))])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], ["key", "around", "spans"]
+            )
+
+    order = ["string", "key", "around", "start"]
+    found = cut(
+        _strings(texts, length).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "edge binary, key long, around long, start int")
+    )
+    # A task's first and last string may continue in the tasks beside it.
+    place = F.struct("key", "around", "start")
+    edges = found.filter("edge is not null").groupBy("edge").agg(F.collect_set(place).alias("places")).filter("size(places) > 1")
+    every = found.filter("edge is null").select("key", "around", "start").union(edges.select(F.explode("places").alias("p")).select("p.*"))
+    return every.groupBy("key", "around").agg(F.collect_set("start").alias("starts")).mapInArrow(merged, f"key long, around long, spans {SPANS}")
+
+
+def _all_compared(filed: DataFrame, length: int, most_texts: int) -> DataFrame:
+    """Spans of repeated strings in each text; no task holds a file of more than ``most_texts``."""
+    filed = stored(filed, "filed-texts")
+    large = cut(filed.groupBy("file").count().filter(F.col("count") > most_texts).select("file"))
+    if large.isEmpty():
+        return _compared(filed, length)
+    # A text in two large files must not meet itself.
+    texts = cut(filed.join(large, "file", "left_semi").select("key", "around", "own").dropDuplicates(["key", "around"]))
+    return _compared(filed.join(F.broadcast(large), "file", "left_anti"), length).union(_compared_by_range(texts, length))
+
+
+def without_repeats(docs: DataFrame, length: int = 200, most_texts: int = 5000) -> DataFrame:
     """Every row of ``docs`` (doc_id, text): doc_id, the bytes that stay, n_bytes before,
     and ``spans``, the maximal runs removed.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else, in the same document or another. Strings don't cross
     documents and may cut characters, so the rest is binary. A null text is
-    empty. Repeated rows repeat each other's strings.
+    empty. Repeated rows repeat each other's strings. Up to ``most_texts`` texts
+    around equal anchors are compared in one task, more by sorting over all tasks.
     """
     # Both joins with the texts need the same columns, so the texts are shuffled once.
     own = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), F.hash("text").alias("version"), "text")
@@ -176,7 +276,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     asked = distinct.select("one.id", "one.version", F.struct("key", "around", "one.place", "one.first", "one.last").alias("a"))
     texts = own.join(asked.groupBy("id", "version").agg(F.collect_list("a").alias("asked")), ["id", "version"]).select("text", "asked")
-    by_text = _compared(_filed(texts, length), length).select("key", "around", F.explode("spans").alias("s"))
+    by_text = _all_compared(_filed(texts, length), length, most_texts).select("key", "around", F.explode("spans").alias("s"))
 
     span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     whole = again.filter("alike").select("id", "version", span.alias("span"))

@@ -47,6 +47,17 @@ def test_equals_counting_every_string(spark, rows):
     assert sorted(found, key=str) == sorted(by_hand(rows), key=str)
 
 
+@pytest.mark.parametrize("most_texts", [1, 20])
+def test_passage_with_different_text_around_is_compared_over_many_tasks(spark, most_texts):
+    """Made-up texts that all hold one passage, so that its edges give one distinct text each."""
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = text(500)
+    rows = [(i, text(150) + passage + text(150)) for i in range(100)] + shared_passages()[:60]
+    found = without_repeats(frame(spark, rows), most_texts=most_texts)
+    assert sorted(((r.doc_id, bytes(r.kept), r.n_bytes, len(r.spans)) for r in found.collect()), key=str) == sorted(by_hand(rows), key=str)
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(2)
     for letters, n in ((2, 300), (4, 500), (256, 400), (1, 50)):
