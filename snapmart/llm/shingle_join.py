@@ -64,18 +64,25 @@ def shingles(text: bytes, words: int) -> np.ndarray:
 
 
 class Bands:
-    """Size bands and the number of sketch blocks in each, for a threshold in percent."""
+    """Size bands and the number of sketch blocks in each, for a threshold in percent.
+
+    Bands up to size ``most`` are made at once, others when a larger set needs them."""
 
     def __init__(self, percent: int, most: int = 10_000_000, growth: float = 1.3):
         self.percent = percent
+        self.growth = growth
         self.edges = [1]
         self.blocks: list[int] = []
         self.spare: list[int] = []
-        while self.edges[-1] <= most:
+        self._reach(most)
+
+    def _reach(self, size: int) -> None:
+        """Add bands until one holds ``size``; they don't depend on the sizes asked for before."""
+        while self.edges[-1] <= size:
             low = self.edges[-1]
-            high = max(low + 1, int(low * growth))
+            high = max(low + 1, int(low * self.growth))
             apart = self.apart(high - 1, high - 1)
-            least = max(1, -(-low * percent // 100))
+            least = max(1, -(-low * self.percent // 100))
             spare = 0
             while self._risk(least, apart + 1 + spare, apart) > 1e-6:
                 spare += 1 + spare // 8
@@ -98,6 +105,7 @@ class Bands:
     def of(self, n: int) -> range:
         """The bands in which a set of size n meets its partners, which are compared in the larger one's band."""
         top = 100 * n // self.percent
+        self._reach(top)
         first = int(np.searchsorted(self.edges, n, "right")) - 1
         return range(first, int(np.searchsorted(self.edges, top, "right")))
 

@@ -75,6 +75,15 @@ def test_linked_sets_of_any_size_share_a_block(percent):
             assert np.intersect1d(_blocks(pool, bands), _blocks(kept, bands)).size
 
 
+def test_bands_grow_with_the_sets():
+    rng = np.random.default_rng(4)
+    pool = np.unique(rng.integers(0, 2**64, 5000, np.uint64))
+    small, large = Bands(85, most=100), Bands(85)
+    assert np.array_equal(_blocks(pool, small), _blocks(pool, large))
+    asked = large.of(20_000_000)
+    assert len(large.blocks) > max(asked)
+
+
 def test_empty_table_and_short_texts(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     assert len(shingles(b"one two", 4)) == 1 and len(shingles(b" \n", 4)) == 0
