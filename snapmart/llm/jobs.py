@@ -11,9 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import ball_tree, decontamination, language, language_model, line_dedup, packing, repeats, shingle_join, token_store, toxicity
+from snapmart.llm import (
+    alignment, ball_tree, centroids, decontamination, language, language_model, line_dedup, minhash, packing, repeats, shingle_join,
+    token_store, toxicity,
+)
 from snapmart.llm.common import remainder, shared_folder
-from snapmart.llm.tokens import tokenizer_file
+from snapmart.llm.tokens import tokenizer_bytes, tokenizer_file
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,3 +104,29 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def group_by_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by 2-word shingle sets with a Jaccard similarity of 0.8 or more, found by MinHash."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 64-component embeddings in 16 clusters, with their distance to the centroid and the clusters' inertia."""
+    vectors = _table(spark, tables_dir, "embeddings").filter(F.size("embedding") == 64).select(
+        F.col("vec_id").alias("id"), ball_tree.whole_numbers("embedding", 64).alias("vector")
+    )
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return centroids.clusters(vectors, k=16, rounds=3).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(centroid.cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document."""
+    found = alignment.align(_table(spark, tables_dir, "documents"), tokenizer_file(), tokenizer_bytes("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )

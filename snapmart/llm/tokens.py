@@ -20,15 +20,20 @@ _MOST_PIECES = 1_000_000
 _loaded: dict[str, "Encoder"] = {}
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     """Contents of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``.
 
     The contents travel with the tasks, so executors need no such folder.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """A tokenizer file that is text, as ``tokenizer_bytes`` reads it."""
+    return tokenizer_bytes(name, folder).decode()
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
