@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,7 +41,7 @@ _WORD = re.compile(_RUN)
 _WORD_WITH_OTHER = re.compile(f"{_RUN}(?:(?<=[{_OTHER}]){_RUN})*")
 _SAFE_CUT = re.compile(rb"(?<=[!-~])[ \n]")
 _LONGEST_WORD = 4096
-_MOST_KNOWN = 60_000_000  # characters of known words
+_MOST_KNOWN = 1_500_000  # characters of known words
 
 Tokens = tuple[bytes, bytes]  # ids of both tokenizers, little-endian unsigned 32-bit
 
@@ -106,11 +107,14 @@ class Tokenizers:
         for n, w in enumerate(words):
             self.known[w] = (a[at_a[n] : at_a[n + 1]], b[at_b[n] : at_b[n + 1]])
 
+    def forget(self) -> None:
+        self.known.clear()
+        self.held = 0
+
     def tokens(self, words: Iterable[str]) -> list[Tokens | None]:
         """Both tokenizers' ids of each word."""
         if self.held > _MOST_KNOWN:
-            self.known.clear()
-            self.held = 0
+            self.forget()
         words = list(words)
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         self.held += sum(map(len, new))
@@ -276,7 +280,7 @@ def _block(
     )
     values = [
         [uuid.uuid4().hex], [key], [[{"doc_id": i, "place": p, "pieces": len(x)} for i, p, x in rows]], [whole],
-        [used.astype("<i4").tobytes()], *([x] for x in sides), *([c.tobytes()] for c in counts), None,
+        *([zstandard.compress(x, 3)] for x in (used.astype("<i4").tobytes(), *sides, *(c.tobytes() for c in counts))), None,
         [[*open_ends.prefix, *open_ends.suffix] if open_ends else None], [open_ends.groups is not None if open_ends else None],
     ]
     arrays = [
@@ -305,8 +309,9 @@ def _short(docs: DataFrame, load, size: int) -> DataFrame:
             return _block(known, rows, [t or (b"", b"") for t in found])
 
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids.append(doc_id)
+            for doc_id, text in zip(*batch.columns):
+                text = text.as_py()
+                ids.append(doc_id.as_py())
                 texts.append(words_of(" " + text) if text else [])
                 held += len(text or "") + 64
                 if held >= size:
@@ -314,6 +319,7 @@ def _short(docs: DataFrame, load, size: int) -> DataFrame:
                     ids, texts, held = [], [], 0
         if ids:
             yield block()
+        known.forget()
 
     return docs.mapInArrow(run, _BLOCK)
 
@@ -392,15 +398,14 @@ def _scored(blocks: DataFrame, counts: DataFrame, load) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         for block in left.to_pylist():
-            a, b = (np.frombuffer(block[x], "<u4") for x in ("a", "b"))
-            links = Links(load(), a, b, *(np.frombuffer(block[x], "<i4") for x in ("n_a", "n_b")))
+            a, b, n_a, n_b, used = (np.frombuffer(zstandard.decompress(block[x]), "<i4") for x in ("a", "b", "n_a", "n_b", "pieces"))
+            links = Links(load(), a, b, n_a, n_b)
             pairs = right["a"].to_numpy().astype(np.int64) << 32 | right["b"].to_numpy()
             order = np.argsort(pairs)
             at = np.searchsorted(pairs[order], links.pairs)
             docs, best = (right[x].to_numpy()[order][at].astype(np.int64) for x in ("docs", "best"))
             totals = [links.n_a, links.n_b, np.diff(links.group_limits), np.diff(links.link_limits)]
             totals += [_sums(best, links.link_limits), _sums(docs, links.link_limits)]
-            used = np.frombuffer(block["pieces"], "<i4")
             limits = np.concatenate(([0], np.cumsum([r["pieces"] for r in block["rows"]]))).astype(np.int64)
             texts, use, at = links.texts(), used.tolist(), limits.tolist()
             groups = ["".join(map(texts.__getitem__, use[low:high]))[:-1] for low, high in zip(at, at[1:])]
@@ -421,7 +426,7 @@ def _scored(blocks: DataFrame, counts: DataFrame, load) -> DataFrame:
     return own.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(run, kind)
 
 
-def align(docs: DataFrame, definition: str, model: bytes, size: int = 1 << 16, block: int = 1 << 22) -> DataFrame:
+def align(docs: DataFrame, definition: str, model: bytes, size: int = 1 << 16, block: int = 1 << 21) -> DataFrame:
     """Every row of ``docs`` (doc_id, text): doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups.
 
     ``definition`` is the file of a byte-level BPE that encodes a blank and the text (A), ``model``
