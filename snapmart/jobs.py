@@ -11,6 +11,7 @@ referred to by their place in load order, resolved inside the plan.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from snapmart.plans import registrations as reg
 from snapmart.plans import warehouse as stored
 from snapmart.plans.reports import Gold
 from snapmart.sources import exports
+from snapmart.sources.documents import read_documents
 from snapmart.sources.tables import (
     dealt,
     new_location,
@@ -121,6 +123,33 @@ def replay_export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.read_landing(spark, path).select(*reg.LANDING_SCHEMA.fieldNames())
 
 
+def new_batches(store: Warehouse, file_names: list[str]) -> dict[str, tuple[str, datetime]]:
+    """A new batch id and load time for each file, later by file name and later than all rows landed before."""
+    twice = {n for n in file_names if file_names.count(n) > 1}
+    if twice:
+        raise ValueError(f"several exports share a file name: {sorted(twice)}")
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    if stored.LANDING in store:
+        newest = store.read(stored.LANDING).agg(F.max(reg.LOADED_AT)).first()[0]
+        now = max(now, newest + timedelta(seconds=1)) if newest else now
+    return {n: (str(uuid.uuid4()), now + timedelta(milliseconds=i)) for i, n in enumerate(sorted(file_names))}
+
+
+def land_export_documents(spark: SparkSession, documents: str, warehouse: str | None = None) -> DataFrame:
+    """Land a folder of JSON export documents, each as a new batch of a stored landing table.
+
+    Landing a document again adds another batch. Returns the rows that this run added;
+    if one document is broken, it adds none.
+    """
+    store = Warehouse(spark, warehouse or new_location(spark, "warehouse", "landing"))
+    h, r = read_documents(spark, documents, new_location(spark, "landing", "documents"))
+    batches = new_batches(store, [row[0] for row in h.select("file_name").collect()])  # one row per file
+    landed = exports.land_exports(h, r, exports.batch_plan(spark, batches))
+    rows = store.write(stored.LANDING, landed, add=True, partition_by=stored.BY_BATCH)
+    store.commit()
+    return rows
+
+
 def type_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
     plan = exports.batch_plan_from_names(h, salt="landing:")
