@@ -538,9 +538,10 @@ def backfill_late_exports(spark: SparkSession, tables_dir: str, warehouse: str |
     h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
     landed = store.read(stored.LANDING)
     known = landed.select(F.col("el_input_filename").alias("file_name")).distinct()
-    newest = stored.batch_rows(store, stored.LANDING).agg(F.max(reg.LOADED_AT)).scalar()
+    newest = landed.agg(F.max(reg.LOADED_AT)).scalar()
     late = exports.late_files(h, newest).where("late").join(known, "file_name", "left_anti").select("file_name").distinct()
-    names = [row[0] for row in late.collect()]  # one row per late file
+    late = exports.batch_plan_from_names(late).where(~F.col(reg.BATCH_ID).isin(store.removed))
+    names = [row[0] for row in late.select("file_name").collect()]  # one row per late file
     if names:
         some = F.col("file_name").isin(names)
         plan = exports.batch_plan_from_names(h.where(some))
@@ -551,10 +552,12 @@ def backfill_late_exports(spark: SparkSession, tables_dir: str, warehouse: str |
 def roll_back_batch(
     spark: SparkSession, tables_dir: str, batch: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Take one batch (default: the newest) out of every layer of a stored warehouse; return its gold as one table."""
+    """Take one batch out of every layer of a stored warehouse; return its gold as one table.
+
+    The default is the newest batch ever landed, so that a second run takes back no other one.
+    """
     store = open_warehouse(spark, tables_dir, warehouse)
-    if batch is None:
-        batch = stored.batch_rows(store, stored.LANDING).agg(F.max_by(reg.BATCH_ID, reg.LOADED_AT)).first()[0]
+    batch = batch or stored.newest_batch(store)
     if batch is not None:
         stored.take_back(store, batch)
     return stored.gold(store).star()

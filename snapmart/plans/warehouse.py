@@ -1,13 +1,15 @@
 """Changes to a stored register: new batches, late batches, and batches taken back.
 
-Landing and bronze are stored by batch, so a new batch only adds folders. Silver
-holds the best version of each vehicle so far, which is all that a new batch has
-to be compared with, in whatever order batches come in. Gold is replaced.
+Landing and bronze are stored by batch, so a new batch only adds folders and a batch
+taken back only removes its own. Silver is stored in buckets of vehicles. It holds the
+best version of each vehicle so far, which is all that a new batch has to be compared
+with, in whatever order batches come in, and only the buckets of vehicles in the
+batch are written. Gold is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.snapshots import latest_per_key, touched_history
@@ -16,34 +18,47 @@ from snapmart.plans.reports import Gold
 from snapmart.sources.warehouse import Warehouse
 
 LANDING, BRONZE, SILVER, CURRENT = "ev_raw_data", "bronze_ev_data", "silver_ev_data", "current_vehicles"
+REMOVED = "removed_batches"
 BY_BATCH = ("el_loaded_date", reg.BATCH_ID)
+BUCKET, BUCKETS = "_bucket", 64
 
 
-def _others(batches: list[str]) -> Column:
-    """True for rows of all batches but the given ones."""
-    return F.col(reg.BATCH_ID).isNull() | ~F.col(reg.BATCH_ID).isin(batches)
+def gold(store: Warehouse) -> Gold:
+    """The stored gold tables, for any report."""
+    return Gold(*(store.read(n) for n in ("dim_location", "dim_vehicle", "dim_utility", "fact_ev_registrations")))
 
 
-def batch_rows(store: Warehouse, name: str) -> DataFrame:
-    """Landing or bronze without the batches taken back; their folders are not read."""
-    rows = store.read(name)
-    return rows.where(_others(store.removed)) if store.removed else rows
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(reg.VEHICLE_ID), F.lit(BUCKETS)).cast("int"))
 
 
-def gold(store: Warehouse) -> Gold:
-    """The stored gold tables, for any report."""
-    return Gold(*(store.read(n) for n in ("dim_location", "dim_vehicle", "dim_utility", "fact_ev_registrations")))
+def _buckets_of(rows: DataFrame) -> list[str]:
+    return [f"{BUCKET}={r[0]}" for r in _in_buckets(rows).select(BUCKET).distinct().collect()]  # at most BUCKETS rows
+
 
+def update_silver(store: Warehouse, touched: DataFrame, versions: DataFrame, without: str | None = None) -> None:
+    """Rank stored silver again together with ``versions``, in the buckets of ``touched`` vehicles alone.
 
-def _replace_silver_and_gold(store: Warehouse, silver: DataFrame) -> None:
-    current = store.write(CURRENT, reg.current(store.write(SILVER, silver)))
+    Silver rows of the batch ``without`` don't take part.
+    """
+    buckets = _buckets_of(touched)
+    if SILVER in store:
+        old = store.read(SILVER, buckets)
+        versions = (old.where(F.col(reg.BATCH_ID) != without) if without else old).unionByName(versions)
+    best = latest_per_key(versions, [reg.VEHICLE_ID], reg.VERSION_ORDER)
+    # One file for each bucket, however many tasks rank.
+    store.write(SILVER, _in_buckets(best).repartition(BUCKET), partition_by=(BUCKET,), parts=buckets)
+
+
+def replace_gold(store: Warehouse) -> None:
+    current = store.write(CURRENT, reg.current(store.read(SILVER)))
     for name, rows in reg.gold(current).items():
         store.write(name, rows)
 
 
 def has_batch(store: Warehouse, batch: str) -> bool:
     """Whether the batch was ever landed, taken back since or not."""
-    return not store.read(LANDING).where(F.col(reg.BATCH_ID) == batch).isEmpty()
+    return batch in store.removed or any(f"{reg.BATCH_ID}={batch}" in f.split("/") for f in store.folders(LANDING))
 
 
 def add_batches(store: Warehouse, landed: DataFrame) -> None:
@@ -53,12 +68,19 @@ def add_batches(store: Warehouse, landed: DataFrame) -> None:
     """
     new = store.write(LANDING, landed.select(*reg.LANDING_SCHEMA.fieldNames()), add=True, partition_by=BY_BATCH)
     versions = reg.silver_columns(store.write(BRONZE, reg.bronze(new), add=True, partition_by=BY_BATCH))
-    if SILVER in store:
-        versions = store.read(SILVER).unionByName(versions)
-    _replace_silver_and_gold(store, latest_per_key(versions, [reg.VEHICLE_ID], reg.VERSION_ORDER))
+    update_silver(store, versions, versions)
+    replace_gold(store)
     store.commit()
 
 
+def newest_batch(store: Warehouse) -> str | None:
+    """The batch with the newest load time ever landed, taken back since or not."""
+    landed = store.read(LANDING).select(reg.BATCH_ID, reg.LOADED_AT)
+    if REMOVED in store:
+        landed = landed.unionByName(store.read(REMOVED))
+    return landed.agg(F.max_by(reg.BATCH_ID, reg.LOADED_AT)).first()[0]
+
+
 def take_back(store: Warehouse, batch: str) -> None:
     """Leave every table as if the batch had never been landed.
 
@@ -67,10 +89,14 @@ def take_back(store: Warehouse, batch: str) -> None:
     """
     if batch in store.removed or not has_batch(store, batch):
         return
+    part = f"{reg.BATCH_ID}={batch}"
+    loaded = store.read(LANDING, [part]).select(reg.BATCH_ID, reg.LOADED_AT).distinct()
+    store.write(REMOVED, loaded, add=True)
     store.removed.append(batch)
-    silver = store.read(SILVER)
-    lost = silver.where(F.col(reg.BATCH_ID) == batch)
-    history = reg.silver_columns(batch_rows(store, BRONZE))
-    again = latest_per_key(touched_history(history, lost, [reg.VEHICLE_ID]), [reg.VEHICLE_ID], reg.VERSION_ORDER)
-    _replace_silver_and_gold(store, silver.where(_others([batch])).unionByName(again))
+    for name in (LANDING, BRONZE):
+        store.remove(name, part)
+    lost = store.read(SILVER).where(F.col(reg.BATCH_ID) == batch)
+    history = touched_history(reg.silver_columns(store.read(BRONZE)), lost, [reg.VEHICLE_ID])
+    update_silver(store, lost, history, without=batch)
+    replace_gold(store)
     store.commit()

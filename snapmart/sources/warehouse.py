@@ -1,18 +1,20 @@
 """A stored warehouse: tables under lasting names that change together or not at all.
 
-A table is a list of Parquet folders. Every run writes its rows to new folders
-and, last of all, one new entry in ``versions``, which says for every table
-which folders it consists of. Readers follow the newest entry. A run that stops
-before that leaves the tables as they were, and starting it again gives the same
-result. One run may write at a time. Folders of older versions stay for readers
-that still use them.
+A table is a list of Parquet folders, one for each of its parts. Every run writes its
+rows to new folders and, last of all, one new entry in ``versions``, which says for
+every table which folders it consists of. So adding, replacing or removing a part, such
+as a batch or a bucket of keys, leaves all other files as they are, and removed rows are
+gone for every reader. Readers follow the newest entry. A run that stops before that
+leaves the tables as they were, and starting it again gives the same result. One run may
+write at a time. Folders of older versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +47,49 @@ class Warehouse:
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self._tables[name][0]))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
         base = f"{self.path}/{name}"
         files = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
         return files.select(*schema.fieldNames())
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the newest version, or as this run has written it."""
-        return self._read(name, self._tables[name][1])
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as of the newest version, or as this run has written it.
 
-    def write(self, name: str, rows: DataFrame, add: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` as the table, or with ``add`` beside its rows; return the written rows."""
+        ``parts`` limits it to some parts, given as ``column=value``; no other folder is read.
+        """
+        return self._read(name, [f for f in self._tables[name][1] if parts is None or not set(parts).isdisjoint(f.split("/"))])
+
+    def folders(self, name: str) -> list[str]:
+        return list(self._tables[name][1])
+
+    def write(
+        self, name: str, rows: DataFrame, add: bool = False, partition_by: Sequence[str] = (), parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """Write ``rows`` as the table, or with ``add`` beside its rows; return the written rows.
+
+        With ``partition_by``, each value gets a part of its own; columns named there that
+        start with an underscore say where a row goes and aren't kept. With ``parts``, as
+        in ``read``, the rows replace those parts of the table and all others stay.
+        """
         folder = f"run=r{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path}/{name}/{folder}")
-        kept = self._tables[name][1] if add and name in self else []
-        self._tables[name] = (rows.schema.json(), [*kept, folder])
-        return self._read(name, [folder])
+        kept = self.folders(name) if name in self and (add or parts is not None) else []
+        if parts is not None:
+            kept = [f for f in kept if set(parts).isdisjoint(f.split("/"))]
+        new = [folder]
+        if partition_by:
+            files = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}/{folder}").inputFiles()
+            new = sorted({folder + unquote(f).rsplit("/", 1)[0].rsplit(folder, 1)[1] for f in files})
+        columns = T.StructType([c for c in rows.schema if not (c.name in partition_by and c.name.startswith("_"))])
+        self._tables[name] = (columns.json(), [*kept, *new])
+        return self._read(name, new)
+
+    def remove(self, name: str, part: str) -> None:
+        """Take a part, given as ``column=value``, out of a table."""
+        columns, folders = self._tables[name]
+        self._tables[name] = (columns, [f for f in folders if part not in f.split("/")])
 
     def commit(self) -> None:
         """Make everything written since the last commit current, in one step."""

@@ -53,6 +53,30 @@ def test_stopped_run_changes_nothing(spark, small_dir, scratch_dir, monkeypatch)
     assert spark_bag(stored.gold(Warehouse(spark, scratch_dir)).star()) == star_of(rows)
 
 
+def test_small_batch_leaves_other_files_alone(spark, small_dir, scratch_dir):
+    rows = jobs.landing(spark, small_dir)
+    store = Warehouse(spark, scratch_dir)
+    stored.add_batches(store, rows)
+    before = {name: set(store.folders(name)) for name in (stored.LANDING, stored.BRONZE, stored.SILVER)}
+    one = rows.where("value like '%dol_vehicle_id%'").orderBy(F.desc(reg.LOADED_AT), "value").limit(1)
+    later = one.withColumn(reg.BATCH_ID, F.lit("b-new")).withColumn(reg.LOADED_AT, F.expr("timestamp_ntz'2031-01-01'"))
+    later = later.withColumn("el_loaded_date", F.to_date(reg.LOADED_AT))
+    stored.add_batches(store, later)
+    assert len(before[stored.SILVER]) > 50
+    assert len(before[stored.SILVER] - set(store.folders(stored.SILVER))) == 1
+    assert all(before[n] < set(store.folders(n)) for n in (stored.LANDING, stored.BRONZE))
+    assert spark_bag(store.read(stored.SILVER)) == spark_bag(reg.silver(reg.bronze(rows.unionByName(later))))
+
+
+def test_default_roll_back_takes_one_batch(spark, small_dir, scratch_dir):
+    first = spark_bag(jobs.roll_back_batch(spark, small_dir, warehouse=scratch_dir))
+    store = Warehouse(spark, scratch_dir)
+    assert spark_bag(jobs.roll_back_batch(spark, small_dir, warehouse=scratch_dir)) == first
+    assert Warehouse(spark, scratch_dir).removed == store.removed and len(store.removed) == 1
+    for name in (stored.LANDING, stored.BRONZE):
+        assert store.read(name).where(F.col(reg.BATCH_ID) == store.removed[0]).isEmpty()
+
+
 @pytest.mark.parametrize("place", [1, 5, 9])
 def test_batch_taken_back_was_never_there(spark, odd_dir, scratch_dir, place):
     rows = jobs.landing(spark, odd_dir)
