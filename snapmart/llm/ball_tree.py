@@ -49,6 +49,12 @@ class Tree:
             self.balls[at] = (centre, away.max(), low, high, left, right)
         return at
 
+    def _bound(self, ball: int, queries: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The highest product that each query can have in a ball, widened by more than rounding may cost."""
+        centre, radius, *_ = self.balls[ball]
+        bound = queries @ centre + length * radius
+        return bound + 1e-9 * (np.abs(queries) @ np.abs(centre) + length * radius) + 1e-6
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's k best (ids, scores), short ones filled with the lowest score;
         what scores below ``floor`` may be left out."""
@@ -59,8 +65,7 @@ class Tree:
         heap: list[tuple[float, int, np.ndarray]] = []
 
         def visit(ball: int, some: np.ndarray) -> None:
-            centre, radius, *_ = self.balls[ball]
-            bound = (q[some] @ centre + length[some] * radius) * (1 + 1e-9) + 1e-6
+            bound = self._bound(ball, q[some], length[some])
             some, bound = some[bound >= kth[some]], bound[bound >= kth[some]]
             if len(some):
                 heapq.heappush(heap, (-bound.max(), ball, some))
@@ -69,12 +74,12 @@ class Tree:
             visit(0, np.arange(len(q)))
         while heap:
             _, ball, some = heapq.heappop(heap)
-            centre, radius, low, high, left, right = self.balls[ball]
+            _, _, low, high, left, right = self.balls[ball]
             if left >= 0:
                 visit(left, some)
                 visit(right, some)
                 continue
-            some = some[(q[some] @ centre + length[some] * radius) * (1 + 1e-9) + 1e-6 >= kth[some]]
+            some = some[self._bound(ball, q[some], length[some]) >= kth[some]]
             for start in range(low, high if len(some) else low, 4 * _LEAF):  # equal vectors make large leaves
                 end = min(high, start + 4 * _LEAF)
                 found = np.rint(q[some] @ self.vectors[start:end].T).astype(np.int64)

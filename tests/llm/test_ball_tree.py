@@ -30,6 +30,13 @@ def test_equals_scoring_every_vector(spark, kind):
     assert sorted(map(tuple, found)) == sorted(by_hand(queries, vectors, 5))
 
 
+def test_equal_vectors_opposite_to_the_query(spark):
+    vectors = {i: [-300] * 12 for i in range(1, 700)} | {0: [299] * 12}
+    frame = lambda d: spark.createDataFrame([*d.items()], "id long, vector array<long>")
+    found = nearest(frame({0: vectors[0]}), frame(vectors), 5, shard_rows=400).collect()
+    assert sorted(map(tuple, found)) == sorted(by_hand({0: vectors[0]}, vectors, 5))
+
+
 def test_whole_numbers_and_empty_table(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0])]
     frame = spark.createDataFrame(rows, "id long, e array<float>").select("id", whole_numbers("e").alias("vector"))
