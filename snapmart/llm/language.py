@@ -85,8 +85,9 @@ class Model:
 
         def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
             names, scores = [], []
-            for rows in known.at([words_of(t) for t in texts]):
-                if not len(rows) or not self.languages:
+            for text, rows in zip(texts, known.at([words_of(t) for t in texts])):
+                # Fractions and raised digits count as word characters, but not as letters.
+                if not len(rows) or not self.languages or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -15,8 +15,8 @@ def test_held_out_documents(spark, small_dir):
 
 def test_unseen_words_go_by_their_characters():
     model = Model(["the thing there the thing", "der dieser der dieser ein"], ["en", "de"])
-    names, scores = model.predictor()(["thether", "DIESERER", "the", "123 ...", "", None, "ж"])
-    assert names[:3] == ["en", "de", "en"] and names[3:6] == ["und"] * 3 and names[6] in ("de", "en")
+    names, scores = model.predictor()(["thether", "DIESERER", "the", "123 ...", "", None, "½ ² ①", "ж"])
+    assert names[:3] == ["en", "de", "en"] and names[3:7] == ["und"] * 4 and names[7] in ("de", "en")
     assert all(0 <= s <= 1 for s in scores)
 
 
