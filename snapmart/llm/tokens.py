@@ -35,15 +35,15 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids.
+    """Encodes texts as little-endian unsigned 32-bit ids, exactly as the tokenizer does for whole texts.
 
-    A control token's name inside a text is ordinary text, so that no document
-    can forge the end of a document.
+    So the name of an added token inside a text gives that token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([_UNUSUAL.pattern, *added]))  # texts with these are encoded in one piece
         self.known: dict[str, bytes] = {}
         # A byte-level vocabulary writes each byte of a token as one character.
         vocabulary = self.tokenizer.get_vocab()
@@ -75,7 +75,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > _MOST_PIECES:
             self.known.clear()
-        cut = [_PIECE.findall(t) if t and not _UNUSUAL.search(t) else () for t in texts]
+        cut = [_PIECE.findall(t) if t and not self.whole.search(t) else () for t in texts]
         found = [list(map(self.known.get, pieces)) for pieces in cut]
         self._learn({p for ps, ids in zip(cut, found) if None in ids for p, i in zip(ps, ids) if i is None})
         return [

@@ -18,7 +18,6 @@ CASES = [
 @pytest.fixture(scope="module")
 def ids_of():
     tool = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tool.encode_special_tokens = True
     return lambda text: tool.encode(text or "", add_special_tokens=False).ids
 
 
