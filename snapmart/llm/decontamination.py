@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import raw
+from snapmart.llm.common import raw, stored
 
 _SPACES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -113,7 +113,8 @@ def _with_hits(docs: DataFrame, items: Items) -> DataFrame:
                 [*names, "n_words", "spans", "items"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, " + HITS)
+    own = ", ".join(f"{c} {kind}" for c, kind in docs.dtypes if c != "text")
+    return docs.mapInArrow(run, f"{own}, {HITS}")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_items: int = 20_000) -> DataFrame:
@@ -123,31 +124,33 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_it
     A window is ``window`` consecutive words of an item; a shorter item is one
     window, one without words none. Null texts have no words. An item without
     id marks words but isn't listed. Items are searched in blocks of
-    ``block_items``, so what is sent to a task is bounded; with more than one
-    block, doc_id must tell documents apart.
+    ``block_items``, so what is sent to a task is bounded. Rows that share a doc_id,
+    or have none, are documents of their own.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found: list[DataFrame] = []
     block: list[tuple[str | None, bytes]] = []
     for item, text in items.toLocalIterator():
-        block.append((item, bytes(text or b"")))
         if len(block) == block_items:
+            if not found:  # the blocks' hits are put together by a key that each row keeps
+                docs = stored(docs.select(F.expr("uuid()").alias("row"), "doc_id", "text"), "keyed-documents")
             found.append(_with_hits(docs, Items(block, window)))
             block = []
-    if block or not found:
-        found.append(_with_hits(docs, Items(block, window)))
+        block.append((item, bytes(text or b"")))
+    found.append(_with_hits(docs, Items(block, window)))
     if len(found) == 1:
         return found[0]
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    joined = every.groupBy("doc_id").agg(
+    joined = every.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    return joined.withColumn("spans", _merged("spans"))
+    return joined.drop("row").withColumn("spans", _merged("spans"))
 
 
 def _merged(spans: str) -> Column:
