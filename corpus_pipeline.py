@@ -35,20 +35,38 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return kept.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, the same whenever the written table behind it is read."""
+    return docs.withColumn(_unused(docs), F.monotonically_increasing_id())
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose numbers ``dropped`` lists. The list is written first, so that
+    Spark knows its size: it broadcasts a small one and doesn't shuffle the texts."""
+    name = _unused(docs)
+    return _numbered(docs).join(stored(dropped.toDF(name), "dropped-rows"), name, "left_anti").select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The smallest doc_id of each group of near duplicates, in one row; rows without doc_id all stay."""
-    grouped = shingle_join.near_duplicates(docs, words=5, percent=80)
-    later = grouped.filter("component_id != doc_id").select("doc_id").distinct()
-    # Both steps need the same partitioning, so the texts are shuffled once.
-    kept = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
-    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
+    """One document of each group of near duplicates, that with the smallest doc_id.
+
+    Every row counts as a document, whether it shares its doc_id or has none.
+    """
+    name = _unused(docs)
+    rows = _numbered(docs)
+    grouped = stored(shingle_join.near_duplicates(rows.select(F.col(name).alias("doc_id"), "text"), words=5, percent=80), "near-duplicates")
+    linked = grouped.groupBy("component_id").count().filter("count > 1").select("component_id")
+    members = grouped.join(linked, "component_id").select(F.col("doc_id").alias(name), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", name)
+    first = members.join(rows.select(name, "doc_id"), name).groupBy("component_id").agg(F.min(order)[name].alias(name))
+    return _without(docs, members.join(first, name, "left_anti").select(name))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which less than one word in 20 stands in a window of a benchmark item."""
+    """Documents of which less than one word in 20 stands in a window of a benchmark item; each row is judged alone."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    hits = decontamination.judged(decontamination.find_items(docs, items)).filter("contaminated")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs).select(F.col(_unused(docs)).alias("doc_id"), "text")
+    return _without(docs, decontamination.judged(decontamination.find_items(rows, items)).filter("contaminated").select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
