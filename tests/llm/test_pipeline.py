@@ -47,3 +47,16 @@ def test_empty_documents(spark, scratch_dir):
     docs = spark.read.parquet(f"{scratch_dir}/documents.parquet").limit(0)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, scratch_dir).count() == 0
+
+
+def test_rows_are_judged_one_by_one(spark, scratch_dir):
+    """Rows that share an id or have none keep their clean texts and lose only copies and test items."""
+    tables(spark, scratch_dir)
+    item = " ".join(FILL[5].split()[5:25])
+    rows = [(1, FILL[0]), (1, FILL[1]), (1, FILL[2]), (None, FILL[3]), (None, FILL[3] + " more"), (None, item), (1, item)]
+    docs = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, score double")
+    unique = pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in unique if r.text != item)[1:] == [(1, t) for t in sorted(FILL[:3])]
+    assert [r.doc_id for r in unique if r.text == item] == [1] and len(unique) == 5
+    clean = pipeline.drop_contaminated(spark, docs, scratch_dir).collect()
+    assert sorted(r.text for r in clean) == sorted(t for _, t in rows if t != item)
