@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import cut, raw
-from snapmart.llm.shingle_sets import ODD, connected, mixed, shingles
+from snapmart.llm.components import components
+from snapmart.llm.shingle_sets import ODD, connected, linked_to_first, mixed, shingles
 
 
 def collections(sets: list[np.ndarray], count: int, hashes: int) -> np.ndarray:
@@ -38,10 +39,12 @@ def collections(sets: list[np.ndarray], count: int, hashes: int) -> np.ndarray:
     return found
 
 
-def table_keys(found: np.ndarray) -> np.ndarray:
-    """Keys from all pairs of collections, one column per table."""
+def table_keys(found: np.ndarray, every: bool = True) -> np.ndarray:
+    """Keys from all pairs of collections, or from neighbouring ones alone, one column per table."""
     one, other = np.triu_indices(found.shape[1], 1)
-    return mixed(found[:, one] * ODD[0] + found[:, other] + np.arange(len(one), dtype=np.uint64))
+    if not every:
+        one, other = one[(chosen := (one % 2 == 0) & (other == one + 1))], other[chosen]
+    return mixed(found[:, one] * ODD[0] + found[:, other] + (one * found.shape[1] + other).astype(np.uint64))
 
 
 def _profiles(docs: DataFrame, words: int, count: int, hashes: int) -> DataFrame:
@@ -66,36 +69,62 @@ def _profiles(docs: DataFrame, words: int, count: int, hashes: int) -> DataFrame
     return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary, collections binary")
 
 
-def _keyed(profiles: DataFrame, count: int) -> DataFrame:
-    """Rows (key, doc_id), one per table."""
+def _keyed(sets: DataFrame, count: int, every: bool) -> DataFrame:
+    """Rows (key, doc_id, label), one per table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 some = batch.slice(low, 1000)
-                keys = table_keys(np.frombuffer(b"".join(some.column(1).to_pylist()), np.uint64).reshape(-1, count))
-                ids = np.repeat(np.asarray(some.column(0)), keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["key", "doc_id"])
+                keys = table_keys(np.frombuffer(b"".join(some.column(2).to_pylist()), np.uint64).reshape(-1, count), every)
+                own = [pa.array(np.repeat(np.asarray(some.column(i)), keys.shape[1])) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *own], ["key", "doc_id", "label"])
 
-    return profiles.select("doc_id", "collections").mapInArrow(run, "key long, doc_id long")
+    keyed = sets.select("doc_id", "label", "collections").mapInArrow(run, "key long, doc_id long, label long")
+    return keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_met, "first long, doc_id long")
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by key and doc_id: each document with the first one that has its key."""
-    key, first = None, 0
-    for batch in batches:
-        keys, ids = (np.asarray(c) for c in batch.columns)
-        if not len(keys):
-            continue
-        new = np.flatnonzero(np.concatenate(([keys[0] != key], keys[1:] != keys[:-1])))
-        lengths = np.diff(np.concatenate((new, [len(keys)])))
-        firsts = np.concatenate((np.full(new[0] if len(new) else len(keys), first), np.repeat(ids[new], lengths)))
-        key, first = keys[-1], firsts[-1]
-        apart = firsts != ids
+def _met(batches: Iterator[pa.RecordBatch], most_held: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by key and doc_id: each document with the first one that has its key,
+    if documents with different labels have it.
+
+    Rows of one key are held until another label turns up; beyond ``most_held`` rows they count as mixed.
+    """
+    held: list[np.ndarray] = []  # rows of the last key, as columns (key, doc_id, label)
+    going_on = None  # key and first document of a group whose beginning is already out
+
+    def out(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, ids, labels = rows
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        firsts = ids[starts]
+        apart = np.minimum.reduceat(labels, starts) != np.maximum.reduceat(labels, starts)
+        if going_on and keys[0] == going_on[0]:
+            firsts[0], apart[0] = going_on[1], True
+        lengths = np.diff(np.concatenate((starts, [len(keys)])))
+        firsts, apart = np.repeat(firsts, lengths), np.repeat(apart, lengths)
+        apart &= firsts != ids
         if apart.any():
             pairs = np.unique(np.stack((firsts[apart], ids[apart]), 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["first", "doc_id"])
 
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([np.asarray(c) for c in batch.columns])
+        last = np.searchsorted(rows[0], rows[0, -1])
+        if last or held and held[-1][0, -1] != rows[0, 0]:
+            yield from out(np.concatenate([*held, rows[:, :last]], 1))
+            held = []
+        held.append(rows[:, last:])
+        if sum(r.shape[1] for r in held) > most_held:
+            group = np.concatenate(held, 1)
+            if not going_on or going_on[0] != group[0, 0]:
+                going_on = (group[0, 0], group[1, 0])
+            yield from out(group)
+            held = []
+    if held:
+        yield from out(np.concatenate(held, 1))
+
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, count: int = 20, hashes: int = 3) -> DataFrame:
     """Every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
@@ -109,14 +138,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, count: i
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = cut(_profiles(docs, words, count, hashes))
+    own = docs.filter("doc_id is not null and text is not null")
     # Of documents with equal sets only the smallest doc_id looks for partners.
     sets = profiles.filter("doc_id is not null and content is not null")
     copies = cut(sets.groupBy("content").agg(F.min("doc_id").alias("copy_of"), F.first("collections").alias("collections")))
     copied = sets.join(copies.select("content", "copy_of"), "content").filter("copy_of != doc_id").select("copy_of", "doc_id")
-    keyed = _keyed(copies.select(F.col("copy_of").alias("doc_id"), "collections"), count)
-    met = keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_met, "first long, doc_id long")
-    own = docs.filter("doc_id is not null and text is not null")
-    found = connected(met, own, words, percent, known=copied.toDF("a", "b"))
+    alone = copies.select(F.col("copy_of").alias("doc_id"), "collections")
+    # A few tables connect most near copies. All tables then look for what is still apart.
+    near = linked_to_first(_keyed(alone.withColumn("label", F.col("doc_id")), count, every=False), own, words, percent)
+    labels = components(copied.toDF("a", "b").union(near))
+    labelled = alone.join(labels.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    found = connected(_keyed(labelled, count, every=True), own, words, percent, labels)
     component = F.coalesce("component", "doc_id")
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")

@@ -1,11 +1,10 @@
 """Shingle sets of documents, and the components of candidate pairs confirmed on them.
 
-Candidate searches name the documents that met by a group's smallest doc_id. To
-find which of them connect, each text is first compared with the smallest member
-of one of its groups, which connects most near copies at the cost of sending
-every text once. Only then are the other members of its groups compared, and
-only where documents are not connected yet. So a group of many near copies costs
-about as many comparisons as it has members.
+Candidate searches name the documents that met by a group's smallest doc_id.
+``linked_to_first`` compares each text with the smallest member of one of its groups,
+which connects most near copies at the cost of sending every text once. ``connected``
+then compares all members of groups, but only where they are not connected yet. So a
+group of many near copies costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -158,38 +157,38 @@ def _with_others(met: DataFrame, nodes: DataFrame, unit: int) -> DataFrame:
     return as_left.union(as_right).join(placed.drop("only"), ["first", "side"]).select(*_UNIT, "side", "doc_id", "label")
 
 
-def connected(met: DataFrame, docs: DataFrame, words: int, percent: int, unit: int = 256, known: DataFrame | None = None) -> DataFrame:
+def _texts(docs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts of the documents in ``pairs``, and how much of a unit of work each of them takes."""
+    ids = stored(pairs.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct(), "candidates")
+    texts = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text"), "candidate-texts")
+    return texts, texts.groupBy("doc_id").agg(F.sum(1 + F.octet_length("text") / 16384).alias("weight"))
+
+
+def _nearest(met: DataFrame) -> DataFrame:
+    """Each document with the smallest first one of its groups."""
+    return met.groupBy("doc_id").agg(F.min("first").alias("first")).select("first", "doc_id")
+
+
+def linked_to_first(met: DataFrame, docs: DataFrame, words: int, percent: int, unit: int = 256) -> DataFrame:
+    """Links (a, b) of documents with the smallest first one of their groups; arguments as in ``connected``."""
+    pairs = cut(_nearest(met))
+    texts, weights = _texts(docs, pairs)
+    return cut(_confirmed(_with_first(pairs, weights.withColumn("label", F.col("doc_id")), unit), texts, words, percent))
+
+
+def connected(met: DataFrame, docs: DataFrame, words: int, percent: int, labels: DataFrame, unit: int = 256) -> DataFrame:
     """Components, as (id, component), of documents whose sets have a Jaccard similarity of ``percent`` or more.
 
     ``met`` holds the candidates as (first, doc_id): any two documents that share a ``first``, and it
-    itself, may be linked. ``docs`` (doc_id, text) has their texts, ``known`` links (a, b) that
-    need no look at texts. A unit of work compares about ``unit`` texts, fewer if they are long.
+    itself, may be linked. ``docs`` (doc_id, text) has their texts. ``labels`` (id, component) says what
+    is known to be connected already. A unit of work compares about ``unit`` texts, fewer if they are long.
     """
     met = cut(met.filter("first != doc_id").distinct())
-    none = met.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    found = cut(known) if known is not None else none
-    ids = met.select(F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", "text"), "candidate-texts")
-    weights = texts.groupBy("doc_id").agg(F.sum(1 + F.octet_length("text") / 16384).alias("weight"))
-
-    def labelled(labels: DataFrame) -> DataFrame:
-        own = weights.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-        return cut(own.withColumn("label", F.coalesce("label", "doc_id")))
-
-    nearest = met.groupBy("doc_id").agg(F.min("first").alias("first")).select("first", "doc_id")
-    tried = None
-    for some in (nearest, met):
-        labels = components(found)
-        nodes = labelled(labels)
-        ends = nodes.select(F.col("doc_id").alias("first"), F.col("label").alias("other"))
-        apart = some.join(nodes.select("doc_id", "label"), "doc_id").join(ends, "first").filter("label != other").select("first", "doc_id")
-        apart = cut(apart.join(tried, ["first", "doc_id"], "left_anti") if tried is not None else apart)
-        if not apart.isEmpty():
-            found = cut(found.union(_confirmed(_with_first(apart, nodes, unit), texts, words, percent)))
-        tried = nearest
-    labels = components(found)
-    rest = cut(_with_others(met, labelled(labels), unit))
-    if rest.isEmpty():
+    if met.isEmpty():
         return labels
-    more = cut(_confirmed(rest, texts, words, percent))
-    return labels if more.isEmpty() else components(found.union(more))
+    texts, weights = _texts(docs, met)
+    nodes = weights.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+    units = _with_others(met, cut(nodes.withColumn("label", F.coalesce("label", "doc_id"))), unit)
+    more = cut(_confirmed(units, texts, words, percent))
+    known = labels.select(F.col("component").alias("a"), F.col("id").alias("b"))
+    return labels if more.isEmpty() else components(known.union(more))

@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from snapmart.llm.minhash import collections, near_duplicates, table_keys
+from snapmart.llm.minhash import _met, collections, near_duplicates, table_keys
 from tests.llm.corpora import frame, odd_documents
 from tests.llm.test_shingle_join import CASES, by_hand, edited_copies
 
@@ -32,5 +33,14 @@ def test_sets_meet_as_often_as_their_similarity_says():
     assert (met == ((found[::2] == found[1::2]).sum(1) > 1)).all() and met.all()
 
 
+@pytest.mark.parametrize("step, most_held", [(1, 100), (3, 100), (50, 100), (3, 2)])
+def test_groups_with_different_labels_meet(step, most_held):
+    rows = [(1, 5, 5), (1, 7, 5), (2, 3, 3), (2, 4, 3), (2, 5, 5), (2, 7, 5), (3, 9, 9), (4, 1, 1), (4, 2, 2), (5, 1, 1), (5, 8, 1), (5, 9, 1)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + step])], ["key", "doc_id", "label"]) for i in range(0, len(rows), step)]
+    found = {tuple(r.values()) for b in _met(iter(batches), most_held) for r in b.to_pylist()}
+    needed = {(3, 4), (3, 5), (3, 7), (1, 2)}
+    assert found == needed | ({(1, 8), (1, 9)} if most_held == 2 else set())
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
