@@ -579,6 +579,28 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     return results
 
 
+def refresh_stored_warehouse(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring a stored warehouse up to date with each pending export in turn, checking every layer.
+
+    Every call lands all exports again as new batches, unless the call before stopped
+    midway: then it finishes that one. Returns the check results of all its runs.
+    """
+    store = open_warehouse(spark, tables_dir, warehouse)
+    h, r = headers(spark, tables_dir), export_rows(spark, tables_dir)
+    runs = store.read("refresh_runs").orderBy("file_name").collect() if "refresh_runs" in store else []
+    if all(refresh.finished(store, run.el_batch_id) for run in runs):
+        batches = new_batches(store, [row[0] for row in h.select("file_name").collect()])  # one row per file
+        runs = store.write("refresh_runs", exports.batch_plan(spark, batches)).orderBy("file_name").collect()
+        store.commit()
+    for name, batch, loaded in runs:
+        one = F.col("file_name") == name
+        landed = exports.land_exports(h.where(one), r.where(one), exports.batch_plan(spark, {name: (batch, loaded)}))
+        refresh.refresh_stored(store, landed, name, batch, loaded)
+    if not runs:
+        return spark.createDataFrame([], refresh.CHECK_SCHEMA)
+    return store.read(refresh.CHECKS).where(F.col(reg.BATCH_ID).isin([run.el_batch_id for run in runs])).select(*refresh.CHECK_COLUMNS)
+
+
 # Streams ----------------------------------------------------------------------------
 
 
