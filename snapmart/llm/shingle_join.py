@@ -14,11 +14,13 @@ linked documents share a filled one, and a document with too many empty blocks
 brings those as well.
 
 All documents that share a block with the smallest id of that block form a
-group. Groups are cut into pieces of bounded size, and each pair of pieces is
-compared in one task: bit sketches whose Hamming distance never exceeds the
-number of different shingles sort out most pairs, the shingle sets decide the
-rest. Pairs that are connected already are skipped, and only links that connect
-are returned, so a group of thousands of near copies gives thousands of links.
+group. Large groups are cut into pieces of bounded size that tasks compare: bit
+sketches whose Hamming distance never exceeds the number of different shingles sort
+out most pairs, the shingle sets decide the rest. At first each document is compared in
+one group only, with its piece and the smallest id. That connects most near copies, so a
+group of a million of them sends each text once. Then only groups whose documents are
+still apart are compared, and there every pair but those that are known to be connected.
+Only links that connect are returned, so thousands of near copies give thousands of links.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import cut, raw, runs
+from snapmart.llm.common import cut, raw, runs, stored
 from snapmart.llm.components import components
 
 _BITS = 1024
@@ -264,6 +266,42 @@ def _compared(groups: DataFrame, words: int, bands: Bands) -> DataFrame:
     return groups.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long")
 
 
+def _homes(met: DataFrame, piece: int) -> DataFrame:
+    """Each document in the group of the smallest id it met, cut into pieces that all hold that id."""
+    homes = met.groupBy("doc_id").agg(F.min("first").alias("first"))
+    pieces = homes.groupBy("first").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
+    members = homes.join(pieces, "first").select("first", F.expr("cast(pmod(xxhash64(doc_id), pieces) as int)").alias("side"), "doc_id")
+    firsts = pieces.select("first", F.expr("explode(sequence(0, pieces - 1))").alias("side"), F.col("first").alias("doc_id"))
+    return members.union(firsts).select("first", F.col("side").alias("left"), F.col("side").alias("right"), "side", "doc_id")
+
+
+def _still_apart(met: DataFrame, found: DataFrame, piece: int) -> DataFrame:
+    """Groups with documents that ``found`` doesn't connect with the group's smallest id, in pairs of pieces.
+
+    Connected and other documents go to different pieces, and pairs of connected pieces are left out.
+    """
+    own = found.select(F.col("id").alias("doc_id"), F.col("component").alias("mine"))
+    theirs = found.select(F.col("id").alias("first"), F.col("component").alias("its"))
+    apart = F.coalesce("mine", "doc_id") != F.coalesce("its", "first")
+    members = met.join(own, "doc_id", "left").join(theirs, "first", "left").select("first", "doc_id", apart.alias("apart"))
+    split = members.groupBy("first").agg(F.count_if("apart").alias("others"), (F.count("*") + 1).alias("members")).filter("others > 0")
+    whole = F.col("members") <= piece
+    split = split.select(
+        "first",
+        whole.alias("whole"),
+        F.when(whole, 1).otherwise(F.ceil(F.col("others") / piece)).cast("int").alias("far"),
+        F.when(whole, 0).otherwise(F.ceil((F.col("members") - F.col("others")) / piece)).cast("int").alias("near"),
+    )
+    members = members.union(split.select("first", F.col("first").alias("doc_id"), F.lit(False)))
+    return (
+        members.join(split, "first")
+        .withColumn("apart", F.expr("apart or whole"))
+        .withColumn("side", F.expr("cast(if(apart, pmod(xxhash64(doc_id), far), far + pmod(xxhash64(doc_id), near)) as int)"))
+        .withColumn("other", F.expr("explode(sequence(0, if(apart, far + near, far) - 1))"))
+        .select("first", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "doc_id")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: int = 256) -> DataFrame:
     """Every row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the
     smallest doc_id that its links reach.
@@ -282,21 +320,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: i
         _met, "first long, doc_id long"
     )
     met = cut(met.distinct())
-    met = met.union(met.select("first", F.col("first").alias("doc_id")).distinct())
-    pieces = met.groupBy("first").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
-    side = F.pmod(F.xxhash64("doc_id"), "pieces").cast("int")
-    groups = (
-        met.join(pieces, "first")
-        .withColumn("side", side)
-        .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-        .select("first", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "doc_id")
-    )
-    links = _compared(groups.join(own, "doc_id").select(*groups.columns, "text"), words, bands)
+
+    def links(groups: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows its size and moves no text without a partner where it can.
+        groups = stored(groups, "shingle-groups")
+        return _compared(groups.join(own, "doc_id").select(*groups.columns, "text"), words, bands)
 
     copies = profiles.filter("doc_id is not null and content is not null").groupBy("content").agg(F.min("doc_id").alias("copy_of"))
     copied = profiles.join(copies, "content").filter("copy_of != doc_id").select("copy_of", "doc_id")
-    links = links.union(copied)
-    found = components(links)
+    found = components(links(_homes(met, piece)).union(copied))
+    more = cut(links(_still_apart(met, found, piece)))
+    if not more.isEmpty():
+        found = components(found.select("component", "id").toDF("a", "b").union(more))
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from snapmart.llm.shingle_join import Bands, _blocks, near_duplicates, shingles
+from snapmart.llm.shingle_join import Bands, _blocks, _homes, _still_apart, near_duplicates, shingles
 from tests.llm.corpora import frame, odd_documents
 
 
@@ -87,3 +87,12 @@ def test_bands_grow_with_the_sets():
 def test_empty_table_and_short_texts(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     assert len(shingles(b"one two", 4)) == 1 and len(shingles(b" \n", 4)) == 0
+
+
+def test_connected_group_is_sent_once(spark):
+    met = spark.createDataFrame([(a, b) for b in range(1, 1001) for a in (0, b - 1) if a != b], "first long, doc_id long").distinct()
+    assert _homes(met, 64).count() == 1000 + 16  # each document once, and the first one to every piece
+    connected = spark.range(1001).selectExpr("id", "0L as component")
+    assert _still_apart(met, connected, 64).count() == 0
+    one_left = connected.filter("id != 500")
+    assert _still_apart(met, one_left, 64).filter("doc_id = 500").count()
