@@ -22,6 +22,7 @@ from snapmart.plans import checks, history, incremental, refresh, reports
 from snapmart.plans import registrations as reg
 from snapmart.plans import warehouse as stored
 from snapmart.plans.reports import Gold
+from snapmart.plans.totals import live_totals
 from snapmart.sources import exports
 from snapmart.sources.documents import read_documents
 from snapmart.sources.tables import (
@@ -563,6 +564,50 @@ def roll_back_batch(
     return stored.gold(store).star()
 
 
+def maintain_registration_totals(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stored registration totals as exports are landed, come late and are taken back; the totals after each step.
+
+    Step 0 is the warehouse as it was. Then each new export is a step in name order,
+    then each late one, and the last step takes back the newest batch. A step and its
+    record are committed together, so a stopped run goes on where it was and finished steps
+    aren't repeated.
+    """
+    store = open_warehouse(spark, tables_dir, warehouse)
+    h, r, land = headers(spark, tables_dir), export_rows(spark, tables_dir), landing(spark, tables_dir)
+    known = land.select(F.col("el_input_filename").alias("file_name"), F.lit(True).alias("known")).distinct()
+    files = (
+        exports.late_files(h, land.agg(F.max(reg.LOADED_AT)).scalar())
+        .join(known, "file_name", "left")
+        .where("not late or known is null")
+        .join(exports.batch_plan_from_names(h), "file_name")
+        .select("late", "file_name", reg.BATCH_ID, reg.LOADED_AT)
+        .distinct()
+        .orderBy("late", "file_name")
+        .collect()  # one row per export file
+    )
+    name = "registration_total_steps"
+    # Each finished step has one row without a count, so that a step without live vehicles is known too.
+    done = {row[0] for row in store.read(name).where("registrations is null").select("step").collect()} if name in store else set()
+    for step, file in enumerate([None, *files, None]):
+        if step in done:
+            continue
+        if file:
+            one, plan = F.col("file_name") == file.file_name, {file.file_name: (file[reg.BATCH_ID], file[reg.LOADED_AT])}
+            if not stored.has_batch(store, file[reg.BATCH_ID]):
+                landed = exports.land_exports(h.where(one), r.where(one), exports.batch_plan(spark, plan))
+                stored.add_batches(store, landed, commit=False)
+        elif step:
+            newest = stored.newest_batch(store)
+            if newest is not None:
+                stored.take_back(store, newest, commit=False)
+        totals = live_totals(store)
+        mark = spark.createDataFrame([(None,) * len(totals.columns)], totals.schema)
+        named = F.lit(file.file_name if file else None).cast("string").alias("file_name")
+        store.write(name, totals.union(mark).select(F.lit(step).alias("step"), named, "*"), add=True)
+        store.commit()
+    return store.read(name).where("registrations is not null")
+
+
 def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Land the pending exports, check freshness, then build and check every layer in order.
 

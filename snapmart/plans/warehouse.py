@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.snapshots import latest_per_key, touched_history
 from snapmart.plans import registrations as reg
 from snapmart.plans.reports import Gold
+from snapmart.plans.totals import update_totals
 from snapmart.sources.warehouse import Warehouse
 
 LANDING, BRONZE, SILVER, CURRENT = "ev_raw_data", "bronze_ev_data", "silver_ev_data", "current_vehicles"
@@ -41,13 +42,14 @@ def update_silver(store: Warehouse, touched: DataFrame, versions: DataFrame, wit
 
     Silver rows of the batch ``without`` don't take part.
     """
-    buckets = _buckets_of(touched)
+    buckets, old = _buckets_of(touched), None
     if SILVER in store:
         old = store.read(SILVER, buckets)
         versions = (old.where(F.col(reg.BATCH_ID) != without) if without else old).unionByName(versions)
     best = latest_per_key(versions, [reg.VEHICLE_ID], reg.VERSION_ORDER)
     # One file for each bucket, however many tasks rank.
-    store.write(SILVER, _in_buckets(best).repartition(BUCKET), partition_by=(BUCKET,), parts=buckets)
+    new = store.write(SILVER, _in_buckets(best).repartition(BUCKET), partition_by=(BUCKET,), parts=buckets)
+    update_totals(store, SILVER, old, new)
 
 
 def replace_gold(store: Warehouse) -> None:
@@ -61,16 +63,18 @@ def has_batch(store: Warehouse, batch: str) -> bool:
     return batch in store.removed or any(f"{reg.BATCH_ID}={batch}" in f.split("/") for f in store.folders(LANDING))
 
 
-def add_batches(store: Warehouse, landed: DataFrame) -> None:
+def add_batches(store: Warehouse, landed: DataFrame, commit: bool = True) -> None:
     """Add landing rows of new batches, older or newer than the stored ones, to every layer.
 
-    The first call builds the warehouse. The tables change together at the end.
+    The first call builds the warehouse. The tables change together at the end, or
+    without ``commit`` when the caller commits them with tables of its own.
     """
     new = store.write(LANDING, landed.select(*reg.LANDING_SCHEMA.fieldNames()), add=True, partition_by=BY_BATCH)
     versions = reg.silver_columns(store.write(BRONZE, reg.bronze(new), add=True, partition_by=BY_BATCH))
     update_silver(store, versions, versions)
     replace_gold(store)
-    store.commit()
+    if commit:
+        store.commit()
 
 
 def newest_batch(store: Warehouse) -> str | None:
@@ -81,7 +85,7 @@ def newest_batch(store: Warehouse) -> str | None:
     return landed.agg(F.max_by(reg.BATCH_ID, reg.LOADED_AT)).first()[0]
 
 
-def take_back(store: Warehouse, batch: str) -> None:
+def take_back(store: Warehouse, batch: str, commit: bool = True) -> None:
     """Leave every table as if the batch had never been landed.
 
     Only vehicles whose silver version came from the batch are ranked again. A
@@ -99,4 +103,5 @@ def take_back(store: Warehouse, batch: str) -> None:
     history = touched_history(reg.silver_columns(store.read(BRONZE)), lost, [reg.VEHICLE_ID])
     update_silver(store, lost, history, without=batch)
     replace_gold(store)
-    store.commit()
+    if commit:
+        store.commit()
