@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import cut, raw, runs
+from snapmart.llm.common import cut, raw, runs, stored
 from snapmart.llm.components import components
 
 _BITS = 1024
@@ -278,12 +278,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: i
     own = docs.filter("doc_id is not null and text is not null")
     profiles = cut(_profiles(docs, words))
 
+    contents = profiles.filter("doc_id is not null and content is not null")
+    first_of = contents.groupBy("content").agg(F.min("doc_id").alias("copy_of"))
+    copies = stored(contents.join(first_of, "content").select("copy_of", "doc_id").distinct(), "copies")
+
     met = _keyed(own, words, bands).repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(
         _met, "first long, doc_id long"
     )
     met = cut(met.distinct())
     met = met.union(met.select("first", F.col("first").alias("doc_id")).distinct())
-    pieces = met.groupBy("first").agg(F.ceil(F.count("*") / piece).cast("int").alias("pieces"))
+    # Equal sets are linked by their hashes, so one document compares them with all others.
+    met = cut(met.join(copies, "doc_id").select("first", F.col("copy_of").alias("doc_id")).distinct())
+    pieces = met.groupBy("first").agg(F.count("*").alias("members")).filter("members > 1")
+    pieces = pieces.select("first", F.ceil(F.col("members") / piece).cast("int").alias("pieces"))
     side = F.pmod(F.xxhash64("doc_id"), "pieces").cast("int")
     groups = (
         met.join(pieces, "first")
@@ -291,11 +298,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: i
         .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
         .select("first", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "doc_id")
     )
-    links = _compared(groups.join(own, "doc_id").select(*groups.columns, "text"), words, bands)
-
-    copies = profiles.filter("doc_id is not null and content is not null").groupBy("content").agg(F.min("doc_id").alias("copy_of"))
-    copied = profiles.join(copies, "content").filter("copy_of != doc_id").select("copy_of", "doc_id")
-    links = links.union(copied)
+    # The list is written first, so that Spark knows its size and moves no other texts where it is small.
+    candidates = stored(met.join(pieces, "first").select("doc_id").distinct(), "candidates")
+    texts = own.join(candidates, "doc_id", "left_semi")
+    links = _compared(groups.join(texts, "doc_id").select(*groups.columns, "text"), words, bands)
+    links = links.union(copies.filter("copy_of != doc_id"))
     found = components(links)
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
