@@ -649,50 +649,68 @@ def refresh_stored_warehouse(spark: SparkSession, tables_dir: str, warehouse: st
 # Streams ----------------------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_location(spark, "streams", name)
-    return f"{base}/table", f"{base}/checkpoint"
+# Each keeps its tables and its progress in one folder. Given the same folder again, it takes in
+# only what has arrived since; by default it starts in a new one.
 
 
-def stream_typed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type the landing table as a stream into a bronze folder, draining all available rows."""
-    out, checkpoint = _stream_folders(spark, "bronze")
-    return stream_landing.stream_typed_landing(spark, table_path(tables_dir, LANDING), out, checkpoint)
+def stream_typed_landing(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Type the landing table as a stream into stored bronze, draining all available rows."""
+    folder = folder or new_location(spark, "streams", "bronze")
+    return stream_landing.stream_typed_landing(spark, table_path(tables_dir, LANDING), folder)
 
 
-def stream_latest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep silver up to date from the landing stream; return silver once the stream drains."""
-    out, checkpoint = _stream_folders(spark, "silver")
-    return stream_silver.stream_latest_vehicles(spark, table_path(tables_dir, LANDING), out, checkpoint)
+def stream_latest_vehicles(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the latest version of each vehicle from the landing stream; return them once the stream drains."""
+    folder = folder or new_location(spark, "streams", "silver")
+    return stream_silver.stream_latest_vehicles(spark, table_path(tables_dir, LANDING), folder)
 
 
-def stream_batch_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_batch_inventory(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Per batch landing summary maintained from the landing stream."""
-    out, checkpoint = _stream_folders(spark, "batch_counts")
-    return stream_landing.stream_batch_inventory(spark, table_path(tables_dir, LANDING), out, checkpoint)
+    base = folder or new_location(spark, "streams", "batch_counts")
+    return stream_landing.stream_batch_inventory(spark, table_path(tables_dir, LANDING), f"{base}/table", f"{base}/checkpoint")
 
 
-def stream_land_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land pending export rows as a stream; once drained, rebuild gold over all landed rows.
-
-    Returns the rows the stream landed.
-    """
-    base = new_location(spark, "streams", "landing")
-    landed = stream_landing.stream_land_exports(
+def _streamed_exports(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    return stream_landing.stream_land_exports(
         spark,
         headers(spark, tables_dir),
         table_path(tables_dir, ROWS),
         f"{base}/table",
         f"{base}/registry",
         f"{base}/checkpoint",
+        earlier=landing(spark, tables_dir),
     )
+
+
+def stream_land_exports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Land pending export rows as a stream; once drained, rebuild gold over all landed rows.
+
+    Returns the rows the stream landed.
+    """
+    base = folder or new_location(spark, "streams", "landing")
+    landed = _streamed_exports(spark, tables_dir, base)
     everything = landing(spark, tables_dir).unionByName(landed)
-    current_rows = overwrite_layer(reg.current(written_silver(spark, everything)), f"{base}/gold/_current")
+    current_rows = overwrite_layer(reg.current(written_silver(spark, everything)), new_location(spark, "gold", "_current", base))
     for name, df in reg.gold(current_rows).items():
-        overwrite_layer(df, f"{base}/gold/{name}")
+        overwrite_layer(df, new_location(spark, "gold", name, base))
     return landed
 
 
+def stream_refresh_gold(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Land pending export rows as a stream; once drained, build and check every layer over all landed rows.
+
+    Returns one row for each check that ran. Nothing is built after a layer with failures.
+    Freshness is judged at ``as_of`` (UTC), by default the moment the stream has drained.
+    """
+    base = folder or new_location(spark, "streams", "refresh")
+    everything = landing(spark, tables_dir).unionByName(_streamed_exports(spark, tables_dir, base))
+    as_of = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
+    return refresh.build_checked(spark, everything, new_location(spark, "refresh", "run", base), as_of)[0]
+
+
 # Relational database copies ----------------------------------------------------------
 #
 # These need a database that every executor can reach; they are library entry

@@ -61,8 +61,16 @@ def refresh_warehouse(
     """
     pending_landing = f"{root}/landing/ev_raw_data"
     append_landing(exports.land_exports(headers, rows, plan), pending_landing)
-    landing = reg.read_landing(spark, *landing_paths, pending_landing)
+    return build_checked(spark, reg.read_landing(spark, *landing_paths, pending_landing), root, as_of)
 
+
+def build_checked(
+    spark: SparkSession, landing: DataFrame, root: str, as_of: datetime
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Check that landing rows are fresh, then build and check layer after layer under ``root``.
+
+    Nothing is built after a failure. Returns the check results and the tables written.
+    """
     # Check results are one small row per check; they are gathered as rows so
     # the decision to go on never recomputes a layer.
     fresh = freshness_row(landing, as_of)

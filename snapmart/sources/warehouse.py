@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSIONS = (
-    "version long, tables map<string, struct<columns: string, folders: array<string>>>, removed array<string>"
+    "version long, tables map<string, struct<columns: string, folders: array<string>>>, removed array<string>, "
+    "streamed map<string, long>"
 )
 
 
@@ -30,7 +31,7 @@ class Warehouse:
 
     ``write`` replaces or extends a table for this run only; ``commit`` makes all
     of the run's tables the current ones. ``removed`` lists batches that were
-    taken back.
+    taken back. ``streamed`` has the last micro-batch of each stream that the tables hold.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,6 +41,7 @@ class Warehouse:
         newest = spark.read.schema(_VERSIONS).parquet(f"{self.path}/versions").orderBy(F.desc("version")).first()
         self.version: int = newest.version if newest else 0
         self.removed: list[str] = list(newest.removed) if newest else []
+        self.streamed: dict[str, int] = dict(newest.streamed or {}) if newest else {}
         self._tables = {n: (t.columns, list(t.folders)) for n, t in newest.tables.items()} if newest else {}
 
     def __contains__(self, name: str) -> bool:
@@ -93,6 +95,6 @@ class Warehouse:
 
     def commit(self) -> None:
         """Make everything written since the last commit current, in one step."""
-        entry = self.spark.createDataFrame([(self.version + 1, self._tables, self.removed)], _VERSIONS)
+        entry = self.spark.createDataFrame([(self.version + 1, self._tables, self.removed, self.streamed)], _VERSIONS)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         self.version += 1

@@ -1,7 +1,7 @@
 """Streams over the landing table and over pending export rows.
 
-* ``stream_typed_landing``: type landing rows into bronze as they arrive,
-  each exactly once (Spark's file sink commits files and progress together).
+* ``stream_typed_landing``: type landing rows into stored bronze as they
+  arrive, each exactly once.
 * ``stream_batch_inventory``: per micro-batch, count rows per (batch,
   vehicle) and write those partial counts; the per batch summary adds them
   up, so it is the same whatever the grouping of arrivals.
@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from snapmart.plans import history
 from snapmart.plans import registrations as reg
+from snapmart.plans import warehouse as stored
 from snapmart.sources import exports
+from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.micro_batches import (
     MICRO_BATCH,
     ensure_table,
@@ -26,6 +28,7 @@ from snapmart.streaming.micro_batches import (
     stream_source_path,
     write_micro_batch,
 )
+from snapmart.streaming.stored import run_stream, stream_into
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -56,36 +59,28 @@ def read_landing_stream(spark: SparkSession, landing_path: str, files_per_trigge
     return reader.parquet(stream_source_path(landing_path))
 
 
-def run_stream(writer, available_now: bool = True) -> None:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+def add_typed(store: Warehouse, rows: DataFrame) -> None:
+    """Add landing rows, typed, to stored bronze."""
+    store.write(stored.BRONZE, reg.bronze(rows), add=True, partition_by=stored.BY_BATCH)
 
 
 def stream_typed_landing(
     spark: SparkSession,
     landing_path: str,
-    bronze_path: str,
-    checkpoint: str,
+    store_path: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Type every landing row into ``bronze_path`` exactly once; return the bronze folder's rows.
+    """Type every landing row into the bronze table of a stored warehouse exactly once; return that table.
 
     Rows are typed as in a full bronze build, whatever their load time, and
-    partitioned by load date like the batch-built table.
+    stored by batch like the batch-built table.
     """
-    typed = reg.bronze(read_landing_stream(spark, landing_path, files_per_trigger))
-    writer = (
-        typed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", bronze_path)
-        .partitionBy("el_loaded_date")
-        .outputMode("append")
-    )
-    run_stream(writer, available_now)
-    return spark.read.parquet(bronze_path).select(*reg.BRONZE_COLUMNS)
+    store = Warehouse(spark, store_path)
+    if stored.BRONZE not in store:
+        add_typed(store, spark.createDataFrame([], reg.LANDING_SCHEMA))
+    stream_into(store, "typed_landing", read_landing_stream(spark, landing_path, files_per_trigger), add_typed, available_now)
+    return store.read(stored.BRONZE).select(*reg.BRONZE_COLUMNS)
 
 
 def stream_batch_inventory(
@@ -129,17 +124,22 @@ def utc_now():
     return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
 
 
-def _register_new_files(spark: SparkSession, rows: DataFrame, registry_path: str, micro_batch: int) -> DataFrame:
+def _register_new_files(
+    spark: SparkSession, rows: DataFrame, registry_path: str, micro_batch: int, earlier: DataFrame | None
+) -> DataFrame:
     """Batch id and load time for every file in ``rows``; files seen for the first time are added.
 
     A new file's load time is the processing time, pushed past every load
-    time already given out, with files new in the same micro-batch a
+    time already given out or found in the landing rows ``earlier``, with files new in the same micro-batch a
     millisecond apart in file-name order; its batch id is a UUID from the
     file name and that time. The registry holds one row per file.
     """
     registry = read_table(spark, registry_path, REGISTRY_SCHEMA)
     known = registry.where(F.col(MICRO_BATCH) < F.lit(micro_batch)).drop(MICRO_BATCH)
-    floor = known.agg(F.max("el_loaded_timestamp")).scalar()
+    given = known.select(reg.LOADED_AT)
+    if earlier is not None:
+        given = given.unionByName(earlier.select(reg.LOADED_AT))
+    floor = given.agg(F.max(reg.LOADED_AT)).scalar()
     files = rows.select("file_name").distinct()
     fresh = files.join(known.select("file_name"), "file_name", "left_anti")
     now = utc_now()
@@ -172,6 +172,7 @@ def stream_land_exports(
     checkpoint: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Land export rows as they arrive; return every row landed so far.
 
@@ -187,7 +188,7 @@ def stream_land_exports(
     def land(rows: DataFrame, micro_batch: int) -> None:
         rows = rows.persist()
         try:
-            plan = _register_new_files(spark, rows, registry_path, micro_batch)
+            plan = _register_new_files(spark, rows, registry_path, micro_batch, earlier)
             landed = exports.land_exports(header_rows, rows, plan).select(*reg.LANDING_SCHEMA.fieldNames())
             write_micro_batch(landed, landing_path, micro_batch)
         finally:

@@ -1,77 +1,58 @@
 """Latest version of every vehicle, kept up to date from a stream of landing rows.
 
-Each micro-batch types its rows as bronze does, then merges them with the
-previous version of the silver table: the vehicles it touches are re-ranked
-over their previous winner and their new rows, and every other vehicle keeps
-its row. Because the ranking looks only at the update time and the load
-time, the result after all rows have arrived does not depend on how they were
-grouped or ordered. Each micro-batch writes a whole new version of the table
-as its own partition; a replayed micro-batch rebuilds the same version from
-the same previous one.
+Each micro-batch adds the best version of each of its own vehicles to a stored log and
+reads nothing else, so it costs as much as its own rows. Readers rank what the log
+holds. So that they never rank much more than one row for each vehicle, ``MERGED``
+folders of one level are merged into one of the next level; a row is written again only
+once for each level. Because the ranking looks only at the update time and the load
+time, the result doesn't depend on how rows were grouped or ordered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snapmart.operators.snapshots import latest_per_key, touched_history
+from snapmart.operators.snapshots import latest_per_key
 from snapmart.plans import registrations as reg
-from snapmart.streaming.landing import run_stream, read_landing_stream
-from snapmart.streaming.micro_batches import (
-    MICRO_BATCH,
-    ensure_table,
-    latest_before,
-    newest,
-    read_table,
-    write_micro_batch,
-)
+from snapmart.sources.warehouse import Warehouse
+from snapmart.streaming.landing import read_landing_stream
+from snapmart.streaming.stored import stream_into
 
+VERSIONS = "vehicle_versions"
+LEVEL, MERGED = "_level", 8
 
-def silver_schema(spark: SparkSession) -> T.StructType:
-    """Schema of silver rows, taken from the bronze typing plan itself."""
-    empty = spark.createDataFrame([], reg.LANDING_SCHEMA)
-    return reg.silver(reg.bronze(empty)).schema
 
+def _best(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, [reg.VEHICLE_ID], reg.VERSION_ORDER)
 
-def upsert_latest(previous: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Previous winners merged with new rows: touched vehicles re-ranked, others kept.
 
-    Vehicle ids match NULL-safely, so rows without an id rank as one group,
-    as in a full build.
-    """
-    keys = [reg.VEHICLE_ID]
-    incoming = incoming.select(*previous.columns)
-    candidates = touched_history(previous, incoming, keys).unionByName(incoming)
-    winners = latest_per_key(candidates, keys, reg.VERSION_ORDER)
-    touched = incoming.select(*keys).distinct()
-    kept = previous.join(touched, previous[reg.VEHICLE_ID].eqNullSafe(touched[reg.VEHICLE_ID]), "left_anti")
-    return kept.unionByName(winners)
+def add_versions(store: Warehouse, rows: DataFrame) -> None:
+    """Add the best versions in landing rows to the log, and merge levels that are full."""
+    best, level, parts = _best(reg.silver_columns(reg.bronze(rows))), 0, []
+    while True:
+        store.write(VERSIONS, best.withColumn(LEVEL, F.lit(level)), partition_by=(LEVEL,), parts=parts)
+        parts = [f"{LEVEL}={level}"]
+        if sum(f.endswith(f"/{parts[0]}") for f in store.folders(VERSIONS)) < MERGED:
+            return
+        best, level = _best(store.read(VERSIONS, parts)), level + 1
+
+
+def latest_vehicles(store: Warehouse) -> DataFrame:
+    """The best version of each vehicle that the log has seen."""
+    return _best(store.read(VERSIONS)).select(*reg.SILVER_COLUMNS)
 
 
 def stream_latest_vehicles(
     spark: SparkSession,
     landing_path: str,
-    silver_path: str,
-    checkpoint: str,
+    store_path: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Upsert the winning version of each vehicle per micro-batch; return the newest silver version."""
-    schema = silver_schema(spark)
-    ensure_table(spark, silver_path, schema)
-
-    def upsert(rows: DataFrame, micro_batch: int) -> None:
-        table = read_table(spark, silver_path, schema)
-        previous = table.where(F.col(MICRO_BATCH) == latest_before(table, micro_batch)).drop(MICRO_BATCH)
-        incoming = reg.silver_columns(reg.bronze(rows))
-        write_micro_batch(upsert_latest(previous, incoming), silver_path, micro_batch)
-
-    writer = (
-        read_landing_stream(spark, landing_path, files_per_trigger)
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
-    run_stream(writer, available_now)
-    return newest(read_table(spark, silver_path, schema)).select(*reg.SILVER_COLUMNS)
+    """Add newly landed rows to the log of versions in a stored warehouse; return the latest of each vehicle."""
+    store = Warehouse(spark, store_path)
+    if VERSIONS not in store:
+        add_versions(store, spark.createDataFrame([], reg.LANDING_SCHEMA))
+    stream_into(store, VERSIONS, read_landing_stream(spark, landing_path, files_per_trigger), add_versions, available_now)
+    return latest_vehicles(store)

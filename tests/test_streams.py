@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapmart import jobs
 from snapmart.plans import registrations as reg
 from snapmart.sources import exports
+from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import landing as stream_landing
 from snapmart.streaming import silver as stream_silver
 from tests.helpers import spark_bag
@@ -33,7 +35,7 @@ def _two_runs(spark, tables_dir, scratch, run):
 def test_typed_landing_stream_equals_bronze(spark, odd_dir, scratch_dir):
     def run(src, _):
         return stream_landing.stream_typed_landing(
-            spark, src, f"{scratch_dir}/bronze", f"{scratch_dir}/ck", files_per_trigger=2
+            spark, src, f"{scratch_dir}/store", files_per_trigger=2
         )
 
     got = _two_runs(spark, odd_dir, scratch_dir, run)
@@ -44,7 +46,7 @@ def test_typed_landing_stream_equals_bronze(spark, odd_dir, scratch_dir):
 def test_latest_vehicles_stream_equals_silver(spark, odd_dir, scratch_dir):
     def run(src, _):
         return stream_silver.stream_latest_vehicles(
-            spark, src, f"{scratch_dir}/silver", f"{scratch_dir}/ck", files_per_trigger=1
+            spark, src, f"{scratch_dir}/store", files_per_trigger=1
         )
 
     got = _two_runs(spark, odd_dir, scratch_dir, run)
@@ -52,11 +54,50 @@ def test_latest_vehicles_stream_equals_silver(spark, odd_dir, scratch_dir):
     assert spark_bag(got) == spark_bag(jobs.build_silver(spark, odd_dir))
 
 
-def test_latest_vehicles_upsert_replay_is_harmless(spark, small_dir):
-    bronze_rows = reg.silver_columns(jobs.build_bronze(spark, small_dir))
-    once = stream_silver.upsert_latest(bronze_rows.limit(0), bronze_rows)
-    twice = stream_silver.upsert_latest(once, bronze_rows)
-    assert spark_bag(twice) == spark_bag(once) == spark_bag(jobs.build_silver(spark, small_dir))
+def test_versions_are_added_without_touching_others_and_merged_by_level(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stream_silver, "MERGED", 3)
+    store, rows = Warehouse(spark, scratch_dir), jobs.landing(spark, small_dir)
+    levels = lambda: sorted(f.rsplit("=", 1)[1] for f in store.folders(stream_silver.VERSIONS))
+    seen = []
+    for i in range(9):
+        before = store.folders(stream_silver.VERSIONS) if i else []
+        stream_silver.add_versions(store, rows.where(F.pmod(F.xxhash64("value"), F.lit(9)) == i))
+        seen.append("".join(levels()))
+        if (i + 1) % 3:
+            assert set(before) < set(store.folders(stream_silver.VERSIONS))
+    assert seen == ["0", "00", "1", "01", "001", "11", "011", "0011", "2"]
+    assert spark_bag(stream_silver.latest_vehicles(store)) == spark_bag(jobs.build_silver(spark, small_dir))
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_stream_stopped_around_its_commit_takes_each_row_once(spark, small_dir, scratch_dir, monkeypatch, committed):
+    src, commit, left = f"{scratch_dir}/source", Warehouse.commit, [1]
+    jobs.landing(spark, small_dir).repartition(3).write.parquet(src)
+
+    def stop(self):
+        left[0] -= 1
+        if left[0] >= 0 or committed:
+            commit(self)
+        if left[0] < 0:
+            raise RuntimeError("stopped")
+
+    run = lambda: stream_landing.stream_typed_landing(spark, src, f"{scratch_dir}/store", files_per_trigger=1)
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "commit", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert spark_bag(run()) == spark_bag(jobs.build_bronze(spark, small_dir))
+
+
+def test_refresh_after_the_stream_lands_rows_once(spark, small_dir, scratch_dir):
+    as_of = jobs.DEFAULT_AS_OF
+    first = jobs.stream_refresh_gold(spark, small_dir, scratch_dir)
+    assert first.where("check_name = 'freshness'").first().failures == 0
+    again = jobs.stream_refresh_gold(spark, small_dir, scratch_dir)
+    assert spark_bag(again) == spark_bag(first)
+    want = jobs.refresh_warehouse(spark, small_dir, as_of)
+    assert first.columns == want.columns
+    assert spark_bag(first) == spark_bag(want)
 
 
 def test_batch_inventory_stream_equals_batch_summary(spark, odd_dir, scratch_dir):
