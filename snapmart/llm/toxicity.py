@@ -192,8 +192,10 @@ def score(docs: DataFrame, model: Model, carried: tuple[str, ...] = ("doc_id",),
     """Every row of ``docs`` with its columns ``carried`` and the score of its text as
     ``name``, which isn't one of them. Null counts as empty text."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.struct(*carried).alias("row"))
-    kind = T.StructType([rows.schema["row"], T.StructField(name, T.DoubleType())])
+    others = [c for c in carried if c != "text"]
+    places = [0 if c == "text" else 1 + others.index(c) for c in carried]  # the text is sent once
+    rows = docs.select("text", *others)
+    kind = T.StructType([*(rows.schema[i] for i in places), T.StructField(name, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = sent.value.scorer()
@@ -201,6 +203,6 @@ def score(docs: DataFrame, model: Model, carried: tuple[str, ...] = ("doc_id",),
             for low in range(0, batch.num_rows, 200):
                 some = batch.slice(low, 200)
                 scores = pa.array(judge(raw(some.column(0))), pa.float64())
-                yield pa.RecordBatch.from_arrays([some.column(1), scores], ["row", name])
+                yield pa.RecordBatch.from_arrays([*(some.column(i) for i in places), scores], kind.names)
 
-    return rows.mapInArrow(run, kind).select("row.*", name)
+    return rows.mapInArrow(run, kind)
