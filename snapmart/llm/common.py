@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ def raw(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
+def portions(batch: pa.RecordBatch, column: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in slices of about ``size`` bytes of a text column."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: int, most_rows: int = 2000) -> Iterator[pa.Table]:
     """Tables of whole key groups, for input sorted so that equal values of the
     first ``keys`` columns are neighbours. Small groups share a table of about

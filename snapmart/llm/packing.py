@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import raw
+from snapmart.llm.common import portions, raw
 from snapmart.llm.tokens import encoder
 
 PIECES = (
@@ -131,13 +131,12 @@ def pack(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                some = batch.slice(low, 256)
+            for some in portions(batch, 1):
                 texts = [t.decode("utf-8", "replace") for t in raw(some.column(1))]
                 for doc_id, ids in zip(some.column(0).to_pylist(), encode(texts)):
                     packer.add(doc_id, ids + end)
-                if len(packer.rows) > 1000:
-                    yield out()
+                    if len(packer.rows) > 1000:
+                        yield out()
         while packer.waiting:
             packer.window()
         if packer.rows:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm.common import raw
+from snapmart.llm.common import portions, raw
 from snapmart.llm.tokens import encoder
 
 SHARDS = (
@@ -117,8 +117,7 @@ def write_ids(docs: DataFrame, path: str, definition: str, end_id: int = 2, shar
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                some = batch.slice(low, 256)
+            for some in portions(batch, 1):
                 new = [i + end for i in tool.encode([t.decode("utf-8", "replace") for t in raw(some.column(1))])]
                 keys += some.column(0).to_pylist()
                 ids += new

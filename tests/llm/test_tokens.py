@@ -1,7 +1,10 @@
 import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,6 +31,32 @@ def test_equals_encoding_whole_texts(ids_of):
         assert [np.frombuffer(b, "<u4").tolist() for b in tool.encode(texts)] == [ids_of(t) for t in texts]
 
 
+def test_random_mixtures_of_space_and_punctuation(ids_of):
+    parts = [*"aZ é\n\n   .,'\"1½_-—…ß漢🙂\t", "'s", "'ll", "\n \n", "The", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in Encoder(tokenizer_file()).encode(texts)] == list(map(ids_of, texts))
+
+
+def test_a_word_is_encoded_once_whatever_stands_behind_it():
+    tool = Encoder(tokenizer_file())
+    sent, encode = [], tool._ids
+    tool._ids = lambda text: sent.append(text) or encode(text)
+    tool.encode([f"x {word}{mark} y" for word in ("apples", "oranges") for mark in ("", ",", ".", "!", "?", ");")])
+    assert "".join(sent).count("apples") == "".join(sent).count("oranges") == 1
+
+
+def test_known_pieces_take_little_memory():
+    tool = Encoder(tokenizer_file())
+    text = " ".join(f"w{i}" for i in range(100_000))
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    tool.encode([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 8_000_000
+
+
 def rows():
     return [(5000 - i, t) for i, t in enumerate(CASES)] + [(7, "same"), (7, "same"), (7, "other"), (None, "no id")] + odd_documents(300)
 
