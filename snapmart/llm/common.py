@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +28,34 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries made meanwhile delete their shuffle files as soon as they end. Spark otherwise
+    keeps these until the driver collects its garbage, so they add up over a job's steps."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so that later steps
     don't recompute it and the loss of an executor costs no data."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    with _shuffles_dropped(df.sparkSession):
+        return df.select("*").checkpoint()  # a new query, which follows the setting
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a new Parquet table in the shared folder and read back."""
     path = f"{shared_folder(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    with _shuffles_dropped(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
