@@ -156,7 +156,8 @@ class Model:
 
     def scorer(self):
         """A function from texts to scores between 0 and 1, for one worker."""
-        words = Vocabulary(lambda new: self.network.gates(self.evidence.inputs(new) if new else np.zeros((1, 4), np.float32)))
+        gates = lambda new: self.network.gates(self.evidence.inputs(new) if new else np.zeros((1, 4), np.float32))
+        words = Vocabulary(gates, most=150_000)  # a worker's tables then stay under about 100 MB
 
         def score(texts: list[bytes]) -> np.ndarray:
             docs = [words_of(t) for t in texts]
