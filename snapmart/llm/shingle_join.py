@@ -15,10 +15,13 @@ brings those as well.
 
 All documents that share a block with the smallest id of that block form a
 group. Groups are cut into pieces of bounded size, and each pair of pieces is
-compared in one task: bit sketches whose Hamming distance never exceeds the
-number of different shingles sort out most pairs, the shingle sets decide the
-rest. Pairs that are connected already are skipped, and only links that connect
-are returned, so a group of thousands of near copies gives thousands of links.
+compared in one task. That happens twice. First only bit sketches are sent, whose
+Hamming distance never exceeds the number of different shingles: documents that
+are too far from all others leave the group. Most do, since unrelated documents
+meet as soon as they have a phrase in common. Then the texts of the others are
+sent, and their shingle sets decide. Pairs that are connected already are skipped,
+and only links that connect are returned, so a group of thousands of near copies
+gives thousands of links.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 from snapmart.llm.common import cut, raw, runs, stored
 from snapmart.llm.components import components
 
-_BITS = 1024
+_UNIT = ["first", "left", "right"]
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -127,21 +130,29 @@ def _blocks(found: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def _sketch(found: np.ndarray) -> bytes:
+    """A set's parity sketch of single bits: about as many as it has shingles, a power of two from 64 to 16,384."""
+    bits = 1 << min(14, max(6, len(found).bit_length()))
+    return np.packbits((np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, set size, and a 128-bit hash of the set."""
+    """Per row: doc_id, set size, a 128-bit hash of the set, and its bit sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, hashes = [], []
+            sizes, hashes, sketches = [], [], []
             for text in raw(batch.column(1)):
                 found = shingles(text, words)
                 sizes.append(len(found))
                 hashes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+                sketches.append(_sketch(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary())], ["doc_id", "n_shingles", "content"]
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "content", "sketch"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary, sketch binary")
 
 
 def _keyed(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
@@ -207,28 +218,47 @@ class _Roots(dict):
         self[max(a, b)] = min(a, b)
 
 
-def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], bands: Bands) -> list[tuple[int, int]]:
+def _ends(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to compare with each other: those of two pieces, or all with all if there is one."""
+    left, right = np.flatnonzero(sides), np.flatnonzero(~sides)
+    return (left, right) if len(left) and len(right) else (np.arange(len(sides)),) * 2
+
+
+def _alike(sizes: np.ndarray, sketches: list[bytes] | None, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` may be linked, by the sizes of their sets and by their sketches.
+
+    The longer of two sketches is folded to the length of the other one.
+    """
+    low, high = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
+    near = 100 * low >= percent * high
+    lengths = np.array(list(map(len, sketches or [])), np.int64)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths >= length)
+        folded = [np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint8).reshape(-1, length)) for i in rows]
+        bits = np.unpackbits(np.stack(folded), axis=1).astype(np.float32)
+        ones = bits.sum(1)
+        at = np.full(len(sizes), -1)
+        at[rows] = np.arange(len(rows))
+        i, j = np.flatnonzero(at[left] >= 0), np.flatnonzero(at[right] >= 0)
+        a, b = at[left[i]], at[right[j]]
+        differ = np.add.outer(ones[a], ones[b]) - 2 * bits[a] @ bits[b].T
+        here = np.ix_(i, j)
+        near[here] &= (100 + percent) * differ <= (100 - percent) * (low + high)[here]
+    return near
+
+
+def _links(ids: list[int], sides: np.ndarray, sets: list[np.ndarray], bands: Bands) -> list[tuple[int, int]]:
     """Links that connect the documents of two pieces of a group.
 
     ``sides`` is all equal for a piece with itself; otherwise only pairs across are compared.
     """
     roots, sizes = _Roots(), np.array([len(s) for s in sets])
-    within = len(set(sides)) == 1
-    left = np.arange(len(ids)) if within else np.flatnonzero(sides)
-    right = left if within else np.flatnonzero(~np.array(sides))
-    low, high = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-    near = 100 * low >= bands.percent * high
-    if len(ids) > 8:
-        bits = np.zeros((len(ids), _BITS), np.float32)
-        for i, s in enumerate(sets):
-            bits[i] = np.bincount((s & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1
-        ones = bits.sum(1)
-        differ = np.add.outer(ones[left], ones[right]) - 2 * bits[left] @ bits[right].T
-        near &= differ <= (100 - bands.percent) * (low + high) / (100 + bands.percent)
+    left, right = _ends(sides)
+    near = _alike(sizes, list(map(_sketch, sets)) if len(ids) > 8 else None, left, right, bands.percent)
     for i, j in zip(*np.nonzero(near)):
         i, j = left[i], right[j]
         a, b = ids[i], ids[j]
-        if a == b or within and i > j or roots.root(a) == roots.root(b):
+        if a == b or left is right and i > j or roots.root(a) == roots.root(b):
             continue
         both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
         if 100 * both >= bands.percent * (sizes[i] + sizes[j] - both):
@@ -236,32 +266,67 @@ def _links(ids: list[int], sides: list[bool], sets: list[np.ndarray], bands: Ban
     return [(roots.root(x), x) for x in list(roots) if roots.root(x) != x]
 
 
-def _compared(groups: DataFrame, words: int, bands: Bands) -> DataFrame:
-    """Links within groups; rows are (first, left, right, side, doc_id, text)."""
+def _units(met: DataFrame, piece: int) -> DataFrame:
+    """Groups (first, doc_id) cut into pieces, as (first, left, right, side, doc_id): a unit
+    compares the pieces ``left`` and ``right`` of a group, which may be the same."""
+    pieces = met.groupBy("first").agg(F.count("*").alias("members")).filter("members > 1")
+    pieces = pieces.select("first", F.ceil(F.col("members") / piece).cast("int").alias("pieces"))
+    return (
+        met.join(pieces, "first")
+        .withColumn("side", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
+        .select("first", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "doc_id")
+    )
+
+
+def _spans(table: pa.Table) -> Iterator[tuple[int, int, int]]:
+    """Start, end and ``left`` of each unit in a table sorted by unit."""
+    keys = np.stack([np.asarray(table.column(i)).astype(np.int64) for i in range(3)], 1)
+    starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+    return zip(starts, starts[1:], keys[starts[:-1], 1].tolist())
+
+
+def _partnered(units: DataFrame, percent: int) -> DataFrame:
+    """Members (first, doc_id) of groups that may be linked with another member, by size and sketch.
+
+    Rows are (first, left, right, side, doc_id, n_shingles, sketch).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, 3):
+            first, side, ids, sizes = (np.asarray(table.column(i)) for i in (0, 3, 4, 5))
+            sketches, kept = table.column(6).to_pylist(), np.zeros(len(ids), bool)
+            for low, high, one in _spans(table):
+                left, right = _ends(side[low:high] == one)
+                own = ids[low:high]
+                near = _alike(sizes[low:high], sketches[low:high], left, right, percent) & np.not_equal.outer(own[left], own[right])
+                kept[low + left[near.any(1)]] = True
+                kept[low + right[near.any(0)]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(first[kept]), pa.array(ids[kept])], ["first", "doc_id"])
+
+    return units.repartition(*_UNIT).sortWithinPartitions(*_UNIT).mapInArrow(run, "first long, doc_id long").distinct()
+
+
+def _compared(units: DataFrame, words: int, bands: Bands) -> DataFrame:
+    """Links within units; rows are (first, left, right, side, doc_id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, 3):
-            keys = list(zip(*(table.column(i).to_pylist() for i in range(3))))
-            sides, ids, texts = table.column(3).to_pylist(), table.column(4).to_pylist(), raw(table.column(5))
-            links, low = [], 0
+            sides, ids, texts = np.asarray(table.column(3)), table.column(4).to_pylist(), raw(table.column(5))
+            links = []
             known: dict[int, tuple[bytes, np.ndarray]] = {}
-            while low < len(keys):
-                high = low + 1
-                while high < len(keys) and keys[high] == keys[low]:
-                    high += 1
+            for low, high, one in _spans(table):
                 sets = []
                 for i in range(low, high):
                     if ids[i] not in known or known[ids[i]][0] is not texts[i]:
                         known[ids[i]] = (texts[i], shingles(texts[i], words))
                     sets.append(known[ids[i]][1])
-                links += _links(ids[low:high], [s == keys[low][1] for s in sides[low:high]], sets, bands)
-                low = high
+                links += _links(ids[low:high], sides[low:high] == one, sets, bands)
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    order = ["first", "left", "right"]
-    return groups.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long")
+    return units.repartition(*_UNIT).sortWithinPartitions(*_UNIT).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: int = 256) -> DataFrame:
@@ -289,19 +354,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, piece: i
     met = met.union(met.select("first", F.col("first").alias("doc_id")).distinct())
     # Equal sets are linked by their hashes, so one document compares them with all others.
     met = cut(met.join(copies, "doc_id").select("first", F.col("copy_of").alias("doc_id")).distinct())
-    pieces = met.groupBy("first").agg(F.count("*").alias("members")).filter("members > 1")
-    pieces = pieces.select("first", F.ceil(F.col("members") / piece).cast("int").alias("pieces"))
-    side = F.pmod(F.xxhash64("doc_id"), "pieces").cast("int")
-    groups = (
-        met.join(pieces, "first")
-        .withColumn("side", side)
-        .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-        .select("first", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "doc_id")
-    )
+    sketches = contents.select("doc_id", "n_shingles", "sketch")
+    near = cut(_partnered(_units(met, piece).join(sketches, "doc_id").select(*_UNIT, "side", "doc_id", "n_shingles", "sketch"), percent))
     # The list is written first, so that Spark knows its size and moves no other texts where it is small.
-    candidates = stored(met.join(pieces, "first").select("doc_id").distinct(), "candidates")
+    candidates = stored(near.select("doc_id").distinct(), "candidates")
     texts = own.join(candidates, "doc_id", "left_semi")
-    links = _compared(groups.join(texts, "doc_id").select(*groups.columns, "text"), words, bands)
+    links = _compared(_units(near, piece).join(texts, "doc_id").select(*_UNIT, "side", "doc_id", "text"), words, bands)
     links = links.union(copies.filter("copy_of != doc_id"))
     found = components(links)
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(

@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from snapmart.llm.shingle_join import Bands, _blocks, near_duplicates, shingles
+from snapmart.llm import shingle_join
+from snapmart.llm.shingle_join import Bands, _alike, _blocks, _sketch, near_duplicates, shingles
 from tests.llm.corpora import frame, odd_documents
 
 
@@ -75,6 +76,36 @@ def test_linked_sets_of_any_size_share_a_block(percent):
             assert np.intersect1d(_blocks(pool, bands), _blocks(kept, bands)).size
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sketches_of_linked_sets_are_near(percent):
+    rng = np.random.default_rng(1)
+    for n in [*range(1, 40), 63, 64, 70, 1023, 1100, 16384, 20000]:
+        pool = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        kept = np.sort(rng.choice(pool, -(-percent * n // 100), replace=False))  # a subset at the threshold
+        sets = [pool, kept, rng.integers(0, 2**64, n, np.uint64)]
+        near = _alike(np.array(list(map(len, sets))), list(map(_sketch, sets)), np.arange(3), np.arange(3), percent)
+        assert near[0, 1] and near[1, 0]
+        assert n < 64 or not near[0, 2]
+
+
+def test_only_texts_that_may_be_linked_are_compared(spark, monkeypatch):
+    """Half of each made-up text stands in all of them, so they share blocks, but only two are near copies."""
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(250)]
+    rows = [(i, " ".join(common + [f"w{rng.randrange(10**9)}" for _ in range(250)])) for i in range(40)]
+    rows.append((40, rows[7][1] + " more"))
+    sent, compared = [], shingle_join._compared
+
+    def watched(texts, *others):
+        sent.extend(r.doc_id for r in texts.select("doc_id").distinct().collect())
+        return compared(texts, *others)
+
+    monkeypatch.setattr(shingle_join, "_compared", watched)
+    found = near_duplicates(frame(spark, rows), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 7 if i == 40 else i for i in range(41)}
+    assert sorted(sent) == [7, 40]
+
+
 def test_bands_grow_with_the_sets():
     rng = np.random.default_rng(4)
     pool = np.unique(rng.integers(0, 2**64, 5000, np.uint64))
